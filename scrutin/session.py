@@ -43,6 +43,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs without an explicit output location write their tables.
+
+    The shared checkpoint folder when the cluster names one, else the
+    session's warehouse directory (where managed tables live).
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
     root = checkpoint_root(spark)
@@ -52,5 +64,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared checkpoint root for one run's intermediate tables."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """A fresh folder under the shared output root for one run's tables."""
+    return f"{output_root(spark)}/{label}-{uuid.uuid4().hex}"
