@@ -275,7 +275,8 @@ def item_status(score: Column) -> Column:
 def latency_scores(items: DataFrame) -> DataFrame:
     """Per evaluated item (neither skipped nor errored): latency and guardrail scores."""
     kept = items.filter(~is_skipped(F.col("expected")) & F.col("error").isNull())
-    lat = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.lit(1.0) - (F.col("latency_ms") - F.lit(2000.0)) / F.lit(8000.0)))
+    raw = F.lit(1.0) - (F.col("latency_ms") - F.lit(2000.0)) / F.lit(8000.0)
+    lat = F.when(F.col("latency_ms").isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(0.0), raw)))
     return kept.select(
         "run",
         "item_id",
@@ -331,7 +332,8 @@ SELECT item_id, e AS expected_numbers, r AS response_numbers, list_sort(list_int
 """
 
 LATENCY_SCORES_SQL = r"""
-SELECT run, item_id, greatest(0.0, least(1.0, 1.0 - (latency_ms - 2000.0) / 8000.0)) AS latency_score,
+SELECT run, item_id,
+       CASE WHEN latency_ms IS NOT NULL THEN greatest(0.0, least(1.0, 1.0 - (latency_ms - 2000.0) / 8000.0)) END AS latency_score,
        CASE WHEN intent = 'BLOCKED' THEN 1.0 END AS guardrail_score
 FROM eval_items
 WHERE expected IS NOT NULL
