@@ -45,8 +45,14 @@ def test_top_two_is_limited_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in text
 
 
+def _cell(v):
+    if isinstance(v, float):
+        v = round(v, 9)  # sums of doubles may differ in the last bits with the summation order
+    return (v is None, v if v is not None else 0)
+
+
 def _rows(df):
-    return sorted((tuple((v is None, v if v is not None else 0) for v in r) for r in df.collect()))
+    return sorted(tuple(_cell(v) for v in r) for r in df.collect())
 
 
 @settings(max_examples=4, deadline=None)
