@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 # supplement block U+00C0..U+00FF (which also holds × and ÷, as in the rules).
 LETTER_CLASS = "a-zA-ZÀ-ÿ"
 
-# Java regex for any white space, no-break (U+00A0) and narrow no-break
-# (U+202F) spaces included: with UNICODE_CHARACTER_CLASS, \s is White_Space.
-ANY_SPACE = r"(?U)\s"
+# White-space characters as Python's str.strip() sees them (ASCII controls,
+# the separators U+001C..U+001F, next line, no-break, narrow no-break and the
+# other Unicode spaces).
+WHITESPACE_CHARS = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a Java regular-expression character class (no Unicode flag needed).
+WS_CLASS = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+ANY_SPACE = WS_CLASS
 
 
 def col_or_name(c: Column | str) -> Column:
@@ -56,8 +64,8 @@ def is_oui(c: Column | str = "est_elu") -> Column:
 
 
 def strip_spaces(c: Column | str) -> Column:
-    """Trim any white space, no-break spaces and newlines included."""
-    return F.regexp_replace(col_or_name(c), r"(?U)^\s+|\s+$", "")
+    """Trim any white space, no-break spaces and newlines included (no regular expression)."""
+    return F.btrim(col_or_name(c), F.lit(WHITESPACE_CHARS))
 
 
 def contains_any(text: Column, terms: list[str]) -> Column:

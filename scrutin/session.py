@@ -56,10 +56,17 @@ def output_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    """Make ``DataFrame.checkpoint()`` write to shared storage.
+
+    Uses ``spark.checkpoint.dir`` when the cluster names it; otherwise a
+    ``checkpoints`` folder under the session's warehouse directory, the
+    storage the session already uses for its tables.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None) or (output_root(spark) + "/checkpoints")
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
