@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrutin.functions.columns import strip_spaces
+from scrutin.functions.columns import WS_CLASS, strip_spaces
 from scrutin.operators.routing import ACCENTED, UNACCENTED
 
 PASS_MARK = 0.8
@@ -72,13 +72,13 @@ _NUMBER = r"[0-9]+(?:[.,][0-9]+)?"
 def normalize(c: Column) -> Column:
     """Lower-case, drop white space and listed punctuation, fold common accents."""
     cls = "".join("\\" + ch if ch in "-\\^]" else ch for ch in NORM_PUNCTUATION)
-    no_space = F.regexp_replace(F.lower(c), r"(?U)\s|[" + cls + "]", "")
+    no_space = F.regexp_replace(F.lower(c), WS_CLASS[:-1] + cls + "]", "")
     return F.translate(no_space, NORM_ACCENTED, NORM_PLAIN)
 
 
 def numbers_in(c: Column) -> Column:
     """Distinct numbers of a text, as strings, after removing every kind of space."""
-    clean = F.regexp_replace(strip_spaces(F.lower(c)), r"(?U)\s", "")
+    clean = F.regexp_replace(strip_spaces(F.lower(c)), WS_CLASS, "")
     return F.array_sort(F.array_distinct(F.coalesce(F.regexp_extract_all(clean, F.lit(_NUMBER), 0), F.array().cast("array<string>"))))
 
 
@@ -152,7 +152,7 @@ def score_answers(items: DataFrame, words: dict[str, list[str]], strict: bool =
     ee, rr = F.col("_e"), F.col("_r")
     shared = F.size("_match") > 0
     r_big = F.size(_big(F.col("_rnum"))) > 0
-    nospace_r = F.regexp_replace(rr, r"(?U)\s", "")
+    nospace_r = F.regexp_replace(rr, WS_CLASS, "")
 
     # Rule 8-9: "N candidats" / "N circonscriptions".
     n_cand_start = F.regexp_extract(strip_spaces(ee), r"^(\d+)\s+candidats?", 1)
@@ -161,9 +161,9 @@ def score_answers(items: DataFrame, words: dict[str, list[str]], strict: bool =
 
     # Rule 10: a figure before "voix", with the first two words of the expected text.
     voix_raw = F.regexp_extract(ee, r"(?U)(\d[\d\s]{2,9})\s*voix", 1)
-    voix_e = F.regexp_replace(voix_raw, r"(?U)\s", "")
+    voix_e = F.regexp_replace(voix_raw, WS_CLASS, "")
     head = strip_spaces(F.split(ee, r"[\(\[]").getItem(0))
-    head_words = F.filter(F.split(head, r"(?U)\s+"), lambda w: w != "")
+    head_words = F.filter(F.split(head, WS_CLASS + "+"), lambda w: w != "")
     short_name = F.array_join(F.slice(head_words, 1, 2), " ")
     name_found = (F.size(head_words) > 0) & rn.contains(normalize(short_name))
     voix_found = (voix_e != "") & nospace_r.contains(voix_e)
@@ -188,7 +188,7 @@ def score_answers(items: DataFrame, words: dict[str, list[str]], strict: bool =
     region_found = F.exists(region_words, lambda w: rn.contains(normalize(w)))
 
     # Rule 17: share of e's words (4+ characters) found in normalised r.
-    long_words = F.filter(F.split(ee, r"(?U)\s+"), lambda w: F.length(w) > 3)
+    long_words = F.filter(F.split(ee, WS_CLASS + "+"), lambda w: (w != "") & (F.length(w) > 3))
     n_long = F.size(long_words)
     n_found = F.size(F.filter(long_words, lambda w: rn.contains(normalize(w))))
     ratio = n_found / F.greatest(n_long, F.lit(1))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrutin.functions.columns import LETTER_CLASS, contains_any, strip_spaces
+from scrutin.functions.columns import LETTER_CLASS, WS_CLASS, contains_any, strip_spaces
 
 # Precomposed lower-case Latin letters and the base letter each folds to.
 ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
@@ -33,7 +33,7 @@ def fold_text(c: Column) -> Column:
     low = F.lower(c)
     no_marks = F.regexp_replace(low, "[\\u0300-\\u036f]", "")
     folded = F.translate(no_marks, ACCENTED, UNACCENTED)
-    return strip_spaces(F.regexp_replace(folded, r"(?U)\s+", " "))
+    return strip_spaces(F.regexp_replace(folded, WS_CLASS + "+", " "))
 
 
 def distinct_questions(log: DataFrame) -> DataFrame:
@@ -91,7 +91,8 @@ def expand_aliases_column(question: Column, aliases: list[tuple[str, str]]) -> C
     low = F.lower(question)
     out = question
     for alias, value in reversed(aliases):
-        found = F.coalesce(low.rlike(_java_word(alias)), F.lit(False))
+        # The substring test is cheap and rules out most questions before the word-boundary regex.
+        found = F.coalesce(low.contains(alias) & low.rlike(_java_word(alias)), F.lit(False))
         out = F.when(found, F.regexp_replace(question, _java_word(alias, "iU"), _replacement(value))).otherwise(out)
     return out
 
@@ -234,7 +235,7 @@ def suggest_places(
     kw_hit = keyword_hits(q, keywords).select("question_id").distinct().withColumn("_kw", F.lit(True))
     base = q.join(kw_hit, "question_id", "left").withColumn("_skip", has_alias | F.coalesce("_kw", F.lit(False)))
     pieces = base.filter(~F.col("_skip")).select(
-        "question_id", F.posexplode(F.split(F.coalesce("q", F.lit("")), r"(?U)\s+")).alias("pos", "piece")
+        "question_id", F.posexplode(F.split(F.coalesce("q", F.lit("")), WS_CLASS + "+")).alias("pos", "piece")
     )
     words = pieces.filter(F.length("piece") >= 5).select(
         "question_id", "pos", F.regexp_replace("piece", f"[^{LETTER_CLASS}]", "").alias("w")
