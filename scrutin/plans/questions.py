@@ -93,3 +93,20 @@ def clean_party_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_question_counts(spark: SparkSession, folder: str) -> DataFrame:
     return TX.session_question_counts(_log(spark, folder), word_list(read_table(spark, folder, "word_rules"), "blocked"))
+
+
+def intent_fallback_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Route the log, train on the questions the rules label SQL or RAG, label the unresolved ones."""
+    from scrutin.operators.answers import intent_fallback
+
+    routed = route_question_log(spark, folder)
+    return intent_fallback(routed)
+
+
+def answer_context_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrieval context for every logged question: passages, memories, session history, question."""
+    from scrutin.operators.answers import answer_context
+    from scrutin.operators.memory import kept_memories
+
+    memories = kept_memories(read_table(spark, folder, "exchanges"))
+    return answer_context(_log(spark, folder), read_table(spark, folder, "passages"), memories)
