@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrutin.functions.columns import is_oui, ratio_pct, round_half_away, turnout, upper_contains
+from scrutin.functions.ranking import rank_within
 from scrutin.operators.model import (
     BUILD_CONSTITUENCIES_SQL,
     RESULTS_WITH_CONSTITUENCY_SQL,
@@ -587,10 +588,18 @@ def winners_in_top_turnout_region(flat: DataFrame) -> DataFrame:
 def region_report(flat: DataFrame) -> DataFrame:
     """Candidates numbered within each constituency (winners first), with region totals and top winner."""
     j = results_with_constituency(flat)
-    w = Window.partitionBy("code_circ").orderBy(
-        F.desc(is_oui()), F.desc("voix_obtenues"), F.asc("nom_candidat"), F.asc_nulls_last("nom_parti")
-    )
-    numbered = j.withColumn("numero", F.row_number().over(w))
+    # Numbering runs over range partitions of (code, order), so a constituency
+    # with very many rows is spread over several tasks.
+    order = [
+        F.desc(is_oui()),
+        F.desc("voix_obtenues"),
+        F.asc("nom_candidat"),
+        F.asc_nulls_last("nom_parti"),
+        # Final tie-breakers so rows differing only in these get a stable order.
+        F.asc_nulls_last("pourcentage"),
+        F.asc_nulls_last("page_source"),
+    ]
+    numbered = rank_within(j, ["code_circ"], order, "numero").withColumn("numero", F.col("numero").cast("int"))
     region_stats = j.groupBy("nom_region").agg(
         F.count_distinct("code_circ").alias("region_circs"),
         F.count(F.lit(1)).alias("region_candidats"),
@@ -1028,7 +1037,8 @@ REGION_REPORT_SQL = f"""
 WITH {_J},
 n AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY code_circ ORDER BY (est_elu = 'OUI') IS TRUE DESC,
-         voix_obtenues DESC, nom_candidat, nom_parti NULLS LAST) AS INTEGER) AS numero FROM j
+         voix_obtenues DESC, nom_candidat, nom_parti NULLS LAST, pourcentage NULLS LAST, page_source NULLS LAST) AS INTEGER) AS numero
+  FROM j
 ),
 r AS (
   SELECT nom_region, count(DISTINCT code_circ) AS region_circs, count(*) AS region_candidats,

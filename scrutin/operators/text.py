@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrutin.functions.columns import strip_spaces
+from scrutin.functions.ranking import previous_rows
 from scrutin.operators.routing import _java_quote, distinct_questions, first_matching_term
 
 # ---------------------------------------------------------------------------
@@ -59,8 +60,10 @@ def audit_sql_log(log: DataFrame, write_keywords: list[str]) -> DataFrame:
 def conversation_context(turns: DataFrame, exchanges: int = 3, max_chars: int = 200) -> DataFrame:
     """For every user message, the role-prefixed text of the last ``2 * exchanges`` messages.
 
-    A sliding frame of fixed size over each conversation; empty assistant
-    messages are skipped, each message is cut to ``max_chars`` characters.
+    Empty assistant messages are skipped and each message is cut to
+    ``max_chars`` characters. The previous messages are found by rank
+    equi-joins within each conversation, so one very long conversation does
+    not land in a single task.
     """
     n = 2 * exchanges
     line = F.when(
@@ -68,10 +71,10 @@ def conversation_context(turns: DataFrame, exchanges: int = 3, max_chars: int =
     ).when(
         F.col("text").isNotNull() & (F.col("text") != ""), F.concat(F.lit("Assistant: "), F.substring("text", 1, max_chars))
     )
-    w = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(-(n - 1), 0)
-    framed = turns.select("conv_id", "turn", "role", F.collect_list(F.struct(F.col("turn").alias("t"), line.alias("l"))).over(w).alias("lines"))
-    ctx = F.array_join(F.transform(F.array_sort("lines"), lambda s: s["l"]), "\n")
-    return framed.filter(F.col("role") == "user").select("conv_id", "turn", strip_spaces(ctx).alias("context"))
+    with_prev = previous_rows(turns.withColumn("_line", line), ["conv_id"], ["turn"], "_line", n - 1, "_prev")
+    users = with_prev.filter(F.col("role") == "user")
+    ctx = F.array_join(F.concat(F.col("_prev"), F.array(F.col("_line"))), "\n")
+    return users.select("conv_id", "turn", strip_spaces(ctx).alias("context"))
 
 
 # ---------------------------------------------------------------------------
