@@ -18,6 +18,22 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and scan settings for an input of ``input_bytes``.
+
+    Starts with about one shuffle partition per ``target_partition_bytes`` of
+    input (at least 200) and lets adaptive execution coalesce small ones and
+    split skewed ones, so partitions fit executor memory at any scale.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "scrutin", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
