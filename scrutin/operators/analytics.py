@@ -93,10 +93,6 @@ def _contains_or_false(col: str, text: str | None) -> Column:
     return F.coalesce(upper_contains(col, text), F.lit(False))
 
 
-def _empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
 # ---------------------------------------------------------------------------
 # Lookups and listings
 # ---------------------------------------------------------------------------
