@@ -156,3 +156,12 @@ def test_blocked_stream_emits_each_question_once(spark, odd_dir):
     terms = word_list(read_table(spark, odd_dir, "word_rules"), "blocked")
     want = {r.question_id: r.matched_term for r in RT.flag_blocked(read_table(spark, odd_dir, "question_log"), terms).filter(F.col("blocked")).collect()}
     assert {r.question_id: r.matched_term for r in rows} == want
+
+
+def test_exact_search_breaks_ties_by_smallest_id(spark):
+    # Thirty identical items: the four smallest ids must win, whatever the blocks.
+    items = spark.createDataFrame([(i, [0.5, 0.5]) for i in range(100, 130)] + [(7, [3.0, 3.0])], "iid bigint, vec array<float>")
+    q = spark.createDataFrame([(1, [0.0, 0.0])], "qid bigint, vec array<float>")
+    assert [r.iid for r in V.exact_knn(q, items, 4).orderBy("rank").collect()] == [100, 101, 102, 103]
+    blocked = V.rank_pairs(V.block_join(q, items, k=4, item_block=7), 4).orderBy("rank").collect()
+    assert [r.iid for r in blocked] == [100, 101, 102, 103]
