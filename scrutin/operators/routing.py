@@ -16,6 +16,8 @@ A question is identified by ``question_id``; repeated log rows count once.
 
 from __future__ import annotations
 
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -188,34 +190,93 @@ def detect_locations(
 # Spelling suggestions
 # ---------------------------------------------------------------------------
 
-LCS_SQL = (
-    "element_at(aggregate(sequence(1, length(w)), array_repeat(0, length(k) + 1), "
-    "(prev, i) -> aggregate(sequence(1, length(k)), array(0), "
-    "(cur, j) -> concat(cur, array(IF(substring(w, i, 1) = substring(k, j, 1), "
-    "element_at(prev, j) + 1, greatest(element_at(prev, j + 1), element_at(cur, j))))))), length(k) + 1)"
-)
+def lcs_length(a: str, b: str) -> int:
+    """Longest-common-subsequence length, bit-parallel over the positions of ``b``.
+
+    Each character of ``a`` updates one bit vector with an addition and a few
+    masks (the classic bit-vector LCS recurrence), so a pair costs
+    ``len(a)`` word operations instead of ``len(a) * len(b)`` cell updates.
+    """
+    if not a or not b:
+        return 0
+    masks: dict[str, int] = {}
+    for j, ch in enumerate(b):
+        masks[ch] = masks.get(ch, 0) | (1 << j)
+    full = (1 << len(b)) - 1
+    v = full
+    for ch in a:
+        u = v & masks.get(ch, 0)
+        v = ((v + u) | (v - u)) & full
+    return len(b) - bin(v).count("1")
+
+
+def _lcs_column(a: Column, b: Column) -> Column:
+    """LCS length of two string columns, in Arrow batches (only for pairs that passed the exact filters)."""
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("int")
+    def lcs(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series([lcs_length(p or "", q or "") for p, q in zip(x, y)], dtype="int32")
+
+    return lcs(a, b)
+
+
+def _bigram_counts(df: DataFrame, col: str) -> DataFrame:
+    """(col, bigram, count) for every string of ``col``."""
+    grams = F.transform(F.sequence(F.lit(1), F.length(col) - 1), lambda i: F.substring(F.col(col), i, 2))
+    return df.select(col, F.explode(grams).alias("g")).groupBy(col, "g").agg(F.count(F.lit(1)).alias(f"n_{col}"))
+
+
+# Below this many (word, keyword) combinations, pairing by length band is
+# cheaper than the bigram join; above it the bigram join forms far fewer pairs.
+BAND_PAIRING_LIMIT = 20_000_000
 
 
 def best_keyword_per_word(words: DataFrame, keywords: DataFrame, cutoff: float = 75.0) -> DataFrame:
     """For each distinct word, the keyword with the highest similarity >= cutoff (first in sorted order on ties).
 
-    similarity = 200 * LCS / (len w + len k). Two exact prefilters keep only
-    pairs that can reach the cutoff: the length ratio (since LCS <= shorter
-    length) and Levenshtein distance, which never exceeds the insert/delete
-    distance len w + len k - 2 * LCS. Pairs are formed by an equi-join on
-    keyword length over the admissible length band of each word.
+    similarity = 200 * LCS / (len w + len k). Candidate pairs are formed by
+    length band for small vocabularies and by shared bigrams otherwise (the
+    choice is made on measured distinct counts); both keep every pair that
+    can reach the cutoff. In the bigram join a pair
+    reaching the cutoff has LCS >= L = ceil(cutoff * (lw + lk) / 200), hence
+    at least 3L - lw - lk - 1 bigram occurrences in common (each of the
+    lw + lk - 2L skipped characters breaks at most one run of the common
+    subsequence), a length ratio of at least cutoff / (200 - cutoff), and a
+    Levenshtein distance of at most lw + lk - 2L. Only the survivors get the
+    exact LCS.
     """
-    ratio = cutoff / (200.0 - cutoff)  # shorter / longer must be at least this
-    w = words.select("w").distinct().withColumn("lw", F.length("w"))
-    w = w.withColumn(
-        "lk",
-        F.explode(F.sequence(F.ceil(F.col("lw") * F.lit(ratio)).cast("int"), F.floor(F.col("lw") / F.lit(ratio)).cast("int"))),
+    ratio = cutoff / (200.0 - cutoff)
+    w = words.select("w").distinct().filter(F.length("w") >= 2)
+    k = keywords.select(F.col("keyword").alias("k")).distinct().filter(F.length("k") >= 2)
+    need = F.ceil(F.lit(cutoff) * (F.col("lw") + F.col("lk")) / F.lit(200.0))
+    if w.count() * k.count() <= BAND_PAIRING_LIMIT:
+        wl = w.withColumn("lw", F.length("w")).withColumn(
+            "lk", F.explode(F.sequence(F.ceil(F.col("lw") * F.lit(ratio)).cast("int"), F.floor(F.col("lw") / F.lit(ratio)).cast("int")))
+        )
+        pairs = wl.join(k.withColumn("lk", F.length("k")), "lk").filter(
+            F.levenshtein("w", "k") <= F.col("lw") + F.col("lk") - F.lit(2) * need
+        )
+        return _best_by_lcs(pairs, cutoff)
+    shared = (
+        _bigram_counts(w, "w")
+        .join(_bigram_counts(k, "k"), "g")
+        .groupBy("w", "k")
+        .agg(F.sum(F.least("n_w", "n_k")).alias("common"))
+        .withColumn("lw", F.length("w"))
+        .withColumn("lk", F.length("k"))
     )
-    k = keywords.select(F.col("keyword").alias("k")).distinct().withColumn("lk", F.length("k"))
-    pairs = w.join(k, "lk")
-    budget = F.floor((F.col("lw") + F.col("lk")) * F.lit(1.0 - cutoff / 100.0)).cast("int")
-    pairs = pairs.filter(F.levenshtein("w", "k") <= budget)
-    scored = pairs.withColumn("score", F.lit(200.0) * F.expr(LCS_SQL) / (F.col("lw") + F.col("lk")))
+    pairs = shared.filter(
+        (F.col("common") >= F.lit(3) * need - F.col("lw") - F.col("lk") - F.lit(1))
+        & (F.least("lw", "lk") >= F.greatest("lw", "lk") * F.lit(ratio))
+        & (F.levenshtein("w", "k") <= F.col("lw") + F.col("lk") - F.lit(2) * need)
+    )
+    return _best_by_lcs(pairs, cutoff)
+
+
+def _best_by_lcs(pairs: DataFrame, cutoff: float) -> DataFrame:
+    """Exact LCS similarity for candidate pairs; the best keyword per word (ties: smallest keyword)."""
+    scored = pairs.withColumn("score", F.lit(200.0) * _lcs_column(F.col("w"), F.col("k")) / (F.col("lw") + F.col("lk")))
     scored = scored.filter(F.col("score") >= F.lit(cutoff))
     best = scored.groupBy("w").agg(F.min(F.struct((-F.col("score")).alias("s"), F.col("k").alias("k"))).alias("b"))
     return best.select("w", F.col("b.k").alias("keyword"), (-F.col("b.s")).alias("score"))
@@ -240,7 +301,9 @@ def suggest_places(
     words = pieces.filter(F.length("piece") >= 5).select(
         "question_id", "pos", F.regexp_replace("piece", f"[^{LETTER_CLASS}]", "").alias("w")
     ).filter(F.length("w") >= 5)
-    best = best_keyword_per_word(words, keywords, cutoff)
+    # Words and keywords are each used twice (sized, then paired); compute them once.
+    words = words.persist(StorageLevel.MEMORY_AND_DISK)
+    best = best_keyword_per_word(words, keywords.persist(StorageLevel.MEMORY_AND_DISK), cutoff)
     cand = words.join(best, "w").filter(F.col("keyword") != F.col("w"))
     first = cand.groupBy("question_id").agg(F.min(F.struct("pos", "keyword", "score")).alias("f"))
     return base.select("question_id").join(first, "question_id", "left").select(

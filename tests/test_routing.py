@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from scrutin.operators import routing as RT
@@ -53,7 +54,10 @@ def _lcs(a, b):
     return prev[-1]
 
 
-def test_similarity_scores(spark):
+@pytest.mark.parametrize("limit", [None, 0])
+def test_similarity_scores(spark, monkeypatch, limit):
+    if limit is not None:
+        monkeypatch.setattr(RT, "BAND_PAIRING_LIMIT", limit)
     words = spark.createDataFrame([("korogo",), ("cocodi",), ("dalao",), ("tabau",)], "w string")
     keywords = spark.createDataFrame([("korhogo",), ("cocody",), ("daloa",), ("taabo",)], "keyword string")
     got = {r.w: (r.keyword, round(r.score, 2)) for r in RT.best_keyword_per_word(words, keywords, cutoff=50).collect()}
@@ -76,7 +80,10 @@ def _suggest_py(question, aliases, keywords, cutoff=75.0):
     return None
 
 
-def test_suggestions_match_brute_force(spark, small_dir):
+@pytest.mark.parametrize("pairing", ["band", "bigram"])
+def test_suggestions_match_brute_force(spark, small_dir, monkeypatch, pairing):
+    if pairing == "bigram":
+        monkeypatch.setattr(RT, "BAND_PAIRING_LIMIT", 0)
     words = word_lists(read_table(spark, small_dir, "word_rules"))
     names = read_table(spark, small_dir, "results_flat").select("nom_circ")
     keywords_df = RT.place_keywords(names.groupBy().agg(F.max("nom_circ").alias("nom_circ")).unionByName(names), words.get("stopword", []))
