@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from scrutin.operators import memory as MEM
@@ -49,7 +50,10 @@ def test_greedy_rule_keeps_chain_ends(spark):
     assert kept == [1, 3]
 
 
-def test_dedup_and_recall_match_brute_force(spark, mid_dir):
+@pytest.mark.parametrize("direct_limit", [None, 0])
+def test_dedup_and_recall_match_brute_force(spark, mid_dir, monkeypatch, direct_limit):
+    if direct_limit is not None:
+        monkeypatch.setattr(V, "DIRECT_PAIR_LIMIT", direct_limit)  # force the cell-pruned search
     ex = read_table(spark, mid_dir, "exchanges")
     admitted = MEM.admit_memories(ex).select("exchange_id", "ts", "probe_vec", "stored_vec", "question", "reponse").collect()
     want = _greedy_py([r.asDict() for r in admitted])
