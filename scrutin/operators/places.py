@@ -34,9 +34,32 @@ def clean_place_term(term: str) -> str:
     return t
 
 
-def place_predicate(name: Column | str, term: str) -> Column:
-    """Column that is true when the constituency name matches ``term``."""
-    col = F.lower(F.col(name) if isinstance(name, str) else name)
+# Accented capitals and lower-case letters folded by ``fold_accents`` matching.
+FOLD_FROM = "ÀÂÄÉÈÊËÎÏÔÖÙÛÜÇàâäéèêëîïôöùûüç"
+FOLD_TO = "AAAEEEEIIOOUUUCaaaeeeeiioouuuc"
+
+
+def fold_accents(c: Column) -> Column:
+    """Drop the common French accents (names are often typed without them)."""
+    return F.translate(c, FOLD_FROM, FOLD_TO)
+
+
+def place_predicate(name: Column | str, term: str, mode: str = "rule", accents: bool = True) -> Column:
+    """Column that is true when the constituency name matches ``term``.
+
+    ``mode='rule'`` applies the place rule above; ``mode='contains'`` matches
+    any name containing the term (it also finds short names in mid-string).
+    ``accents=False`` compares with accents folded on both sides.
+    """
+    raw = F.col(name) if isinstance(name, str) else name
+    if not accents:
+        raw = fold_accents(raw)
+        term = term.translate(str.maketrans(FOLD_FROM, FOLD_TO))
+    col = F.lower(raw)
+    if mode == "contains":
+        return F.coalesce(col.contains(term.strip().lower()), F.lit(False))
+    if mode != "rule":
+        raise ValueError("mode must be 'rule' or 'contains'")
     t = clean_place_term(term)
     if "," in t:
         return F.coalesce(col.contains(t.split(",", 1)[0].lower()), F.lit(False))
@@ -65,14 +88,14 @@ def default_place_term(constituencies: DataFrame) -> str | None:
     return None if row is None else row["term"]
 
 
-def match_place(flat: DataFrame, term: str | None = None) -> DataFrame:
+def match_place(flat: DataFrame, term: str | None = None, mode: str = "rule", accents: bool = True) -> DataFrame:
     """Constituencies (code and name) a place term refers to; namesakes are all returned."""
     circ = build_constituencies(flat)
     if term is None:
         term = default_place_term(circ)
     if term is None:
         return circ.select("code_circ", "nom_circ").limit(0)
-    return circ.filter(place_predicate("nom_circ", term)).select("code_circ", "nom_circ")
+    return circ.filter(place_predicate("nom_circ", term, mode, accents)).select("code_circ", "nom_circ")
 
 
 # DuckDB: the default term and the place rule written as SQL over a relation

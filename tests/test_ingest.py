@@ -122,3 +122,48 @@ def test_unknown_layout_is_rejected(spark):
 
     with pytest.raises(ValueError):
         IO.detect_layout(spark.createDataFrame([(1,)], "a int"))
+
+
+def _parse_reference(raw):
+    """The number rule stated directly in Python."""
+    import re
+
+    if raw is None:
+        return 0.0
+    s = re.sub(r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000%]", "", raw).replace(",", ".")
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", s):
+        return 0.0
+    v = float(s)
+    return v if v not in (float("inf"), float("-inf")) else 0.0
+
+
+def test_number_parsing_matches_the_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789 ,.%-+eE") + [" ", " ", "a", "N", "\n"])
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(st.text(alphabet=alphabet, max_size=10), min_size=1, max_size=30))
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "raw string")
+        got = [r.v for r in df.select(R.parse_number(F.col("raw")).alias("v")).collect()]
+        assert got == [_parse_reference(t) for t in texts]
+
+    check()
+
+
+def test_place_rule_and_options(spark):
+    from scrutin.operators.places import place_predicate
+
+    names = ["KONA, COMMUNE", "DIKONA, SOUS-PREFECTURE", "TA'FENDI, COMMUNE", "ÉKONA COMMUNE", "LONGNAME VILLAGE"]
+    df = spark.createDataFrame([(n,) for n in names], "nom_circ string")
+
+    def hits(term, **kw):
+        return sorted(r.nom_circ for r in df.filter(place_predicate("nom_circ", term, **kw)).collect())
+
+    assert hits("kona") == ["KONA, COMMUNE"]  # short terms match the start of a name
+    assert hits("kona", mode="contains") == ["DIKONA, SOUS-PREFECTURE", "KONA, COMMUNE", "ÉKONA COMMUNE"]
+    assert hits("ta'fendi") == ["TA'FENDI, COMMUNE"]  # the part after the apostrophe
+    assert hits("longname") == ["LONGNAME VILLAGE"]
+    assert hits("ekona", accents=False) == ["ÉKONA COMMUNE"]
