@@ -141,7 +141,7 @@ def test_number_parsing_matches_the_rule(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
 
-    alphabet = st.sampled_from(list("0123456789 ,.%-+eE") + [" ", " ", "a", "N", "\n"])
+    alphabet = st.sampled_from(list("0123456789 ,.%-+eE") + ["\u00a0", "\u202f", "a", "N", "\n"])
 
     @settings(max_examples=25, deadline=None)
     @given(st.lists(st.text(alphabet=alphabet, max_size=10), min_size=1, max_size=30))
