@@ -201,66 +201,124 @@ def score_answers(items: DataFrame, words: dict[str, list[str]], strict: bool =
     ballots = ee.contains("bulletins") | ee.contains("bureaux") | ee.contains("nuls")
     all_shared = (F.size("_enum") > 0) & (F.size("_enum") == F.size("_match"))
 
+    # Every test of the cascade as a named boolean column, computed in one
+    # projection; the cascade itself then only reads booleans. Keeping the two
+    # apart keeps each generated projection small enough to run fast.
+    n_party_e = F.size(party_in_e)
+    ind = independent_e & independent_r
+    tests = {
+        "skip": is_skipped(F.col("expected")),
+        "clarify_e": ef.contains("preciser"),
+        "clarify_r": _any(rf, clarify),
+        "yes_long": yes_long,
+        "no_long": no_long,
+        "yes_long_cue": _any(rr, YES_LONG_CUES),
+        "no_long_cue": _any(rr, NO_LONG_CUES),
+        "yes_short": ee == "oui",
+        "no_short": ee == "non",
+        "yes_short_cue": _any(rr, YES_SHORT_CUES),
+        "no_short_cue": _any(rr, NO_SHORT_CUES),
+        "shared": shared,
+        "refused_e": refused_e,
+        "refused_r": refused_r,
+        "ballots": ballots,
+        "contained": rr.contains(ee),
+        "all_shared": all_shared,
+        "cand_start": (n_cand_start != "") & F.array_contains(F.col("_rnum"), n_cand_start),
+        "cand_any": (n_cand_any != "") & F.array_contains(F.col("_rnum"), n_cand_any),
+        "circ": (n_circ != "") & F.array_contains(F.col("_rnum"), n_circ),
+        "voix_word": has_voix_word,
+        "name_found": name_found,
+        "voix_found": voix_found,
+        "party_e": n_party_e > 0,
+        "party_both": party_in_both,
+        "r_big": r_big,
+        "ind": ind,
+        "bracket": bracket_shared,
+        "vague_ind": _any(ee, VAGUE_INDEPENDENT),
+        "ind_name": (F.length(en) > 5) & rn.contains(en),
+        "margin": _any(ef, margin),
+        "decimal": decimal_found,
+        "big_shared": big_shared,
+        "region": region_found,
+        "no_long_words": n_long == 0,
+    }
+    x = x.select(
+        *items.columns,
+        *[F.coalesce(c, F.lit(False)).alias(f"_t_{k}") for k, c in tests.items()],
+        ratio.alias("_ratio"),
+    )
+
+    def t(name: str) -> Column:
+        return F.col(f"_t_{name}")
+
+    ratio_c = F.col("_ratio")
+
     def rule(cond: Column, score: float, name: str) -> tuple[Column, Column, Column]:
         return F.coalesce(cond, F.lit(False)), F.lit(score), F.lit(name)
 
     cascade = [
-        rule(is_skipped(F.col("expected")), SKIP, "skip"),
-        rule(ef.contains("preciser") & _any(rf, clarify), 1.0, "clarification"),
-        rule(ef.contains("preciser"), 0.5, "partial clarification"),
-        rule(yes_long & _any(rr, YES_LONG_CUES), 1.0, "yes cue"),
-        rule(yes_long & shared, 0.8, "yes by shared number"),
-        rule(yes_long, 0.0, "yes missing"),
-        rule(no_long & _any(rr, NO_LONG_CUES), 1.0, "no cue"),
-        rule(no_long & shared, 0.8, "no by shared number"),
-        rule(no_long, 0.0, "no missing"),
-        rule((ee == "oui") & _any(rr, YES_SHORT_CUES), 1.0, "yes cue"),
-        rule(ee == "oui", 0.0, "yes missing"),
-        rule((ee == "non") & _any(rr, NO_SHORT_CUES), 1.0, "no cue"),
-        rule(ee == "non", 0.0, "no missing"),
-        rule(refused_e & refused_r, 1.0, "refusal matched"),
-        rule(refused_e, 0.0, "refusal missing"),
-        rule(ballots & shared, 0.8, "ballot figure found"),
+        rule(t("skip"), SKIP, "skip"),
+        rule(t("clarify_e") & t("clarify_r"), 1.0, "clarification"),
+        rule(t("clarify_e"), 0.5, "partial clarification"),
+        rule(t("yes_long") & t("yes_long_cue"), 1.0, "yes cue"),
+        rule(t("yes_long") & t("shared"), 0.8, "yes by shared number"),
+        rule(t("yes_long"), 0.0, "yes missing"),
+        rule(t("no_long") & t("no_long_cue"), 1.0, "no cue"),
+        rule(t("no_long") & t("shared"), 0.8, "no by shared number"),
+        rule(t("no_long"), 0.0, "no missing"),
+        rule(t("yes_short") & t("yes_short_cue"), 1.0, "yes cue"),
+        rule(t("yes_short"), 0.0, "yes missing"),
+        rule(t("no_short") & t("no_short_cue"), 1.0, "no cue"),
+        rule(t("no_short"), 0.0, "no missing"),
+        rule(t("refused_e") & t("refused_r"), 1.0, "refusal matched"),
+        rule(t("refused_e"), 0.0, "refusal missing"),
+        rule(t("ballots") & t("shared"), 0.8, "ballot figure found"),
     ]
     if not strict:
-        cascade.append(rule(ballots, 1.0, "ballot question"))
+        cascade.append(rule(t("ballots"), 1.0, "ballot question"))
     cascade += [
-        rule(rr.contains(ee), 1.0, "expected contained"),
-        rule(all_shared, 1.0, "all numbers found"),
-        rule((n_cand_start != "") & F.array_contains(F.col("_rnum"), n_cand_start), 1.0, "candidate count"),
-        rule((n_cand_any != "") & F.array_contains(F.col("_rnum"), n_cand_any), 0.8, "candidate count inside"),
-        rule((n_circ != "") & F.array_contains(F.col("_rnum"), n_circ), 1.0, "constituency count"),
-        rule(has_voix_word & name_found & voix_found, 1.0, "candidate and votes"),
-        rule(has_voix_word & voix_found, 0.8, "votes found"),
-        rule((F.size(party_in_e) > 0) & shared & party_in_both, 0.8, "party and number"),
+        rule(t("contained"), 1.0, "expected contained"),
+        rule(t("all_shared"), 1.0, "all numbers found"),
+        rule(t("cand_start"), 1.0, "candidate count"),
+        rule(t("cand_any"), 0.8, "candidate count inside"),
+        rule(t("circ"), 1.0, "constituency count"),
+        rule(t("voix_word") & t("name_found") & t("voix_found"), 1.0, "candidate and votes"),
+        rule(t("voix_word") & t("voix_found"), 0.8, "votes found"),
+        rule(t("party_e") & t("shared") & t("party_both"), 0.8, "party and number"),
     ]
     if not strict:
-        cascade.append(rule((F.size(party_in_e) > 0) & r_big & party_in_both, 0.8, "party and large number"))
-    ind = independent_e & independent_r
+        cascade.append(rule(t("party_e") & t("r_big") & t("party_both"), 0.8, "party and large number"))
     cascade += [
-        rule(ind & shared, 0.8, "independent and number"),
-        rule(ind & r_big, 0.8, "independent and large number"),
-        rule(ind & bracket_shared, 0.8, "independent and bracketed number"),
-        rule(ind & _any(ee, VAGUE_INDEPENDENT), 0.8, "independent, vague expected"),
-        rule(ind & (F.length(en) > 5) & rn.contains(en), 0.8, "independent and name"),
-        rule(ind, 0.7, "independent only"),
-        rule(_any(ef, margin) & shared, 0.8, "margin figure"),
-        rule(decimal_found, 0.8, "percentage found"),
-        rule(big_shared, 0.8, "large number found"),
-        rule(region_found & (shared | r_big), 0.8, "name and number"),
-        rule(n_long == 0, 0.0, "short value missing"),
-        rule((ratio >= 0.4) & (ratio < 0.8) & shared, 0.8, "partial words and number"),
-        rule(ratio >= 0.8, 0.8, "most words"),
-        rule(ratio >= 0.5, 0.5, "half the words"),
+        rule(t("ind") & t("shared"), 0.8, "independent and number"),
+        rule(t("ind") & t("r_big"), 0.8, "independent and large number"),
+        rule(t("ind") & t("bracket"), 0.8, "independent and bracketed number"),
+        rule(t("ind") & t("vague_ind"), 0.8, "independent, vague expected"),
+        rule(t("ind") & t("ind_name"), 0.8, "independent and name"),
+        rule(t("ind"), 0.7, "independent only"),
+        rule(t("margin") & t("shared"), 0.8, "margin figure"),
+        rule(t("decimal"), 0.8, "percentage found"),
+        rule(t("big_shared"), 0.8, "large number found"),
+        rule(t("region") & (t("shared") | t("r_big")), 0.8, "name and number"),
+        rule(t("no_long_words"), 0.0, "short value missing"),
+        rule((ratio_c >= 0.4) & (ratio_c < 0.8) & t("shared"), 0.8, "partial words and number"),
+        rule(ratio_c >= 0.8, 0.8, "most words"),
+        rule(ratio_c >= 0.5, 0.5, "half the words"),
     ]
-    score = None
-    name = None
-    for cond, s, n in cascade:
-        score = F.when(cond, s) if score is None else score.when(cond, s)
-        name = F.when(cond, n) if name is None else name.when(cond, n)
-    score = score.otherwise(F.lit(0.0))
-    name = name.otherwise(F.lit("few words"))
-    return x.select(*items.columns, score.alias("score"), name.alias("rule"))
+    # One CASE picks the first rule that fires; score and rule name are then
+    # looked up by its index, so each condition is evaluated once.
+    index = None
+    for i, (cond, _, _) in enumerate(cascade):
+        index = F.when(cond, F.lit(i)) if index is None else index.when(cond, F.lit(i))
+    index = index.otherwise(F.lit(len(cascade)))
+    scores = F.array(*[sc for _, sc, _ in cascade], F.lit(0.0))
+    names = F.array(*[nm for _, _, nm in cascade], F.lit("few words"))
+    fired = x.select(*items.columns, index.alias("_rule"))
+    return fired.select(
+        *items.columns,
+        F.element_at(scores, F.col("_rule") + 1).alias("score"),
+        F.element_at(names, F.col("_rule") + 1).alias("rule"),
+    )
 
 
 def item_status(score: Column) -> Column:
