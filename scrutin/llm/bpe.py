@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrutin.llm.vocabulary import PIECE, WORD, Vocabulary, make_room, read_spec, vocabulary
@@ -27,7 +27,9 @@ from scrutin.llm.vocabulary import PIECE, WORD, Vocabulary, make_room, read_spec
 # Distinct pieces of text kept encoded in each Python process (about 100 MB).
 MEMO_PIECES = 400_000
 # Characters of text whose new pieces are encoded together.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
+# Rows handed to Python at a time: whole texts can be long.
+TEXTS_PER_BATCH = 1000
 
 
 class Encoder:
@@ -149,6 +151,13 @@ def chunks(texts: list[str], size: int) -> Iterator[list[str]]:
         yield texts[start:]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python in small batches, unless the session sets its own batch size."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":  # Spark's default
+        spark.conf.set(key, str(TEXTS_PER_BATCH))
+
+
 def texts_of(column: pa.Array) -> list[str]:
     return ["" if t is None else t for t in column.to_pylist()]
 
@@ -168,6 +177,7 @@ def encode_texts(df: DataFrame, text: str = "text", out: str = "ids", tokenizer:
     replaced. The tokenizer file is read where the plan is made, from
     ``folder`` or the folder in ``TOKENIZER_DIR``.
     """
+    bound_batches(df.sparkSession)
     spec = df.sparkSession.sparkContext.broadcast(read_spec(folder, tokenizer))
 
     @F.arrow_udf("array<int>")
@@ -181,6 +191,7 @@ def encode_texts(df: DataFrame, text: str = "text", out: str = "ids", tokenizer:
 
 def decode_ids(df: DataFrame, ids: str = "ids", out: str = "decoded", tokenizer: str = "byte_bpe_50k.json", folder: str | None = None) -> DataFrame:
     """Add ``out``: the text of the token ids in column ``ids`` (null: empty text)."""
+    bound_batches(df.sparkSession)
     spec = df.sparkSession.sparkContext.broadcast(read_spec(folder, tokenizer))
 
     @F.arrow_udf("string")

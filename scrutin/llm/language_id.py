@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrutin.llm.bpe import MEMO_PIECES, texts_of
+from scrutin.llm.bpe import MEMO_PIECES, bound_batches, texts_of
 from scrutin.llm.vocabulary import byte_symbols, read_spec
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -182,6 +182,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", id: s
 
 def identify(df: DataFrame, model: PieceModel, text: str = "text", out: str = "language") -> DataFrame:
     """Add ``out``: a struct of the predicted ``language`` and its ``score``, the probability among those learned."""
+    bound_batches(df.sparkSession)
     holder = df.sparkSession.sparkContext.broadcast(model)
     key = model.key
 

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrutin.llm.bpe import texts_of
+from scrutin.llm.bpe import bound_batches, texts_of
 from scrutin.llm.components import connected_components
 from scrutin.session import ensure_checkpoint_dir
 
@@ -176,6 +176,7 @@ def link_fingerprints(prints: DataFrame, bits: int = 2, sample: int = SAMPLE, sh
 def _grouped(df: DataFrame, id: str, text: str, shingle: int, bits: int) -> DataFrame:
     """``id, text_hash, print, root`` per row; rows of one ``root`` are near copies."""
     ensure_checkpoint_dir(df.sparkSession)
+    bound_batches(df.sparkSession)
     rows = df.select(F.col(id).alias("id"), F.xxhash64(F.lit(0), text).alias("text_hash"), fingerprint(text, shingle).alias("print")).checkpoint()
     roots = connected_components(link_fingerprints(rows.select("print").distinct(), bits))
     return rows.join(roots, rows["print"] == roots["node"], "left").select("id", "text_hash", "print", F.coalesce("root", "print").alias("root"))

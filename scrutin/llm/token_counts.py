@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrutin.llm.bpe import MEMO_PIECES, list_array, texts_of
+from scrutin.llm.bpe import MEMO_PIECES, bound_batches, list_array, texts_of
 from scrutin.llm.vocabulary import PIECE, WORD, Vocabulary, make_room, read_spec, vocabulary
 
 # Pairs of tokens whose compatibility is remembered in each Python process.
@@ -146,6 +146,7 @@ def prefix_token_counts(df: DataFrame, text: str = "text", out: str = "token_cou
 
     Every row is kept with all its columns; a column named ``out`` is replaced.
     """
+    bound_batches(df.sparkSession)
     spec = df.sparkSession.sparkContext.broadcast(read_spec(folder, tokenizer))
 
     @F.arrow_udf("array<int>")
