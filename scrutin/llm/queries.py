@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrutin.llm import bpe, chat, language_id, mixing, simhash, token_counts
+from scrutin.llm import bpe, chat, gru, html_text, language_id, mixing, mtree, simhash, token_counts
+from scrutin.llm.vector_rows import is_finite
 from scrutin.sources.tables import read_table
 
 
@@ -31,6 +32,13 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    text = html_text.main_text("html", html_text.train())
+    pages = read_table(spark, folder, "pages").select("page_id", "url", text.alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from the documents that are not held out."""
     docs = read_table(spark, folder, "documents")
@@ -68,3 +76,18 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, by word counts and by the language model."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = gru.score_texts(docs, docs.where(~held_out("doc_id", 7)))
+    return scored.select("doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest integer inner products for every fiftieth vector, against all vectors."""
+    table = read_table(spark, folder, "embeddings").where(is_finite(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = table.where("vec_id IS NOT NULL").select(F.col("vec_id").alias("id"), whole.alias("vec"))
+    return mtree.top_inner_products(vectors.where("id % 50 = 0"), vectors)
