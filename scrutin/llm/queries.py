@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrutin.llm import bpe, chat, gru, html_text, language_id, mixing, mtree, simhash, token_counts
+from scrutin.llm import bpe, chat, gru, html_text, language_id, mixing, mtree, neighbour_graph, simhash, token_counts
 from scrutin.llm.vector_rows import is_finite
 from scrutin.sources.tables import read_table
 
@@ -91,3 +91,10 @@ def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     vectors = table.where("vec_id IS NOT NULL").select(F.col("vec_id").alias("id"), whole.alias("vec"))
     return mtree.top_inner_products(vectors.where("id % 50 = 0"), vectors)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """About the ten nearest vectors of every hundredth vector, among all that are not zero."""
+    table = read_table(spark, folder, "embeddings").where(is_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0))
+    vectors = table.where("vec_id IS NOT NULL").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vec"))
+    return neighbour_graph.nearest_vectors(vectors.where("id % 100 = 0"), vectors)
