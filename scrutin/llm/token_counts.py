@@ -16,6 +16,7 @@ special tokens inside a text count as one token once complete.
 from __future__ import annotations
 
 import functools
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrutin.llm.bpe import MEMO_PIECES, bound_batches, list_array, texts_of
+from scrutin.llm.bpe import bound_batches, list_array, texts_of
 from scrutin.llm.vocabulary import PIECE, WORD, Vocabulary, make_room, read_spec, vocabulary
 
+# Distinct words, and pieces of text, kept counted in each Python process (about 200 MB each).
+MEMO_WORDS = 800_000
 # Pairs of tokens whose compatibility is remembered in each Python process.
 MEMO_PAIRS = 1_000_000
 BLANKS = "".join(c for c in map(chr, range(0x3001)) if not PIECE.fullmatch("x" + c))
@@ -43,70 +46,84 @@ class PrefixCounter:
         self.rank, self.left, self.right = vocab.rank.tolist(), vocab.left.tolist(), vocab.right.tolist()
 
     def _fits(self, left: int, right: int) -> bool:
-        """Compatibility of two tokens: the vocabulary's test, one pair at a time."""
-        key = left << 32 | right
-        if (known := self.fits.get(key)) is None:
-            merges, rank = self.vocab.merges, self.rank
-            x, y, until_x, until_y, known = left, right, 1 << 31, 1 << 31, True
-            while True:
-                if (merge := merges.get((x, y))) and merge[0] < until_x and merge[0] <= until_y:
-                    known = False
-                    break
-                rank_x, rank_y = rank[x], rank[y]
-                if rank_x < 0 and rank_y < 0:
-                    break
-                if rank_x > rank_y:
-                    x, until_x = self.right[x], rank_x
-                else:
-                    y, until_y = self.left[y], rank_y
-            make_room(self.fits, 1, MEMO_PAIRS)
-            self.fits[key] = known
+        """Compatibility of two tokens: the vocabulary's test, for one pair not seen before."""
+        merges, rank = self.vocab.merges, self.rank
+        x, y, until_x, until_y, known = left, right, 1 << 31, 1 << 31, True
+        while True:
+            if (merge := merges.get((x, y))) and merge[0] < until_x and merge[0] <= until_y:
+                known = False
+                break
+            rank_x, rank_y = rank[x], rank[y]
+            if rank_x < 0 and rank_y < 0:
+                break
+            if rank_x > rank_y:
+                x, until_x = self.right[x], rank_x
+            else:
+                y, until_y = self.left[y], rank_y
+        make_room(self.fits, 1, MEMO_PAIRS)
+        self.fits[left << 32 | right] = known
         return known
 
     def word(self, text: str) -> list[int]:
         """Counts after each character of one word of the split pattern."""
         if (known := self.words.get(text)) is not None:
             return known
-        data, ids, longest = text.encode(), self.vocab.ids, self.vocab.longest_to
-        last, count = [0] * (len(data) + 1), [0] * (len(data) + 1)
-        for end in range(1, len(data) + 1):
-            for start in range(max(0, end - longest.get(data[max(0, end - 2) : end], 1)), end):
-                token = ids.get(data[start:end])
-                if token is not None and (start == 0 or self._fits(last[start], token)):
-                    last[end], count[end] = token, count[start] + 1
-                    break
+        data, token_of, longest, fits = text.encode(), self.vocab.ids.get, self.vocab.longest_to.get, self.fits.get
+        last, count = [token_of(data[:1])], [0, 1]
+        for end in range(2, len(data) + 1):
+            start = end - longest(data[end - 2 : end], 1)
+            if start <= 0:
+                if (token := token_of(data[:end])) is not None:
+                    last.append(token)
+                    count.append(1)
+                    continue
+                start = 1
+            while True:
+                if (token := token_of(data[start:end])) is not None:
+                    before = last[start - 1]
+                    if (known := fits(before << 32 | token)) is None:
+                        known = self._fits(before, token)
+                    if known:
+                        break
+                start += 1
+            last.append(token)
+            count.append(count[start] + 1)
         if len(data) > len(text):
             ends = np.cumsum([len(c.encode()) for c in text])
             counts = [count[e] for e in ends]
         else:
             counts = count[1:]
-        make_room(self.words, 1, MEMO_PIECES)
+        make_room(self.words, 1, MEMO_WORDS)
         self.words[text] = counts
         return counts
 
-    def piece(self, text: str) -> bytes:
+    def piece(self, text: str) -> list[int]:
         """Counts after each character of a run of white space and what follows it.
 
         Cutting a text can change how its end splits into words: white space at
         the end is one word, and half a contraction is a quote and a letter.
         """
         spaces = len(text) - len(text.lstrip(BLANKS))
+        words = WORD.findall(text)
+        if spaces < 2 and len(words) == 1 and text not in CONTRACTIONS:
+            return self.word(text)
         counts = list(self.word(text[:spaces])) if spaces else []
         at = total = 0
-        for word in WORD.findall(text):
+        for word in words:
             own = [1, 2, *self.word(word)[2:]] if word in CONTRACTIONS else self.word(word)
             counts += [total + c for c in own[max(0, spaces - at) :]]
             at, total = at + len(word), total + own[-1]
-        return np.array(counts, dtype=np.int32).tobytes()
+        return counts
 
     def _plain(self, text: str) -> np.ndarray:
         """Counts of a text without special tokens."""
         parts = PIECE.findall(text)
         new = set(parts).difference(self.pieces)
-        if make_room(self.pieces, len(new), MEMO_PIECES):
+        if make_room(self.pieces, len(new), MEMO_WORDS):
             new = set(parts)
         for p in new:
-            self.pieces[p] = self.piece(p)
+            counts = self.piece(p)
+            self.pieces[p] = struct.pack(f"{len(counts)}i", *counts)
         found = list(map(self.pieces.__getitem__, parts))
         counts = np.frombuffer(b"".join(found), dtype=np.int32)
         lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
