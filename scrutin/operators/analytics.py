@@ -674,15 +674,15 @@ def result_sentences(flat: DataFrame) -> DataFrame:
         winners.groupBy("nom_circ")
         .agg(
             F.count_distinct("code_circ").alias("n_codes"),
-            F.max("nom_region").alias("nom_region"),
+            F.when(F.count_distinct("nom_region") == 1, F.max("nom_region")).alias("nom_region"),
             F.sort_array(
-                F.collect_list(F.struct((-F.col("voix_obtenues")).alias("v"), F.col("nom_candidat").alias("n"), party.alias("p"), F.col("voix_obtenues").alias("x")))
+                F.collect_list(F.struct((-F.col("voix_obtenues")).alias("v"), F.col("nom_candidat").alias("n"), party.alias("p"), F.col("voix_obtenues").alias("x"), F.coalesce("nom_region", F.lit("région inconnue")).alias("r")))
             ).alias("ws"),
         )
         .filter(F.col("n_codes") > 1)
     )
     listing = F.array_join(
-        F.transform("ws", lambda s: F.concat(s["n"], F.lit(" ("), s["p"], F.lit(", "), _fmt_number(s["x"]), F.lit(" voix)"))),
+        F.transform("ws", lambda s: F.concat(s["n"], F.lit(" ("), s["p"], F.lit(", "), s["r"], F.lit(", "), _fmt_number(s["x"]), F.lit(" voix)"))),
         ", ",
     )
     places = multi.select(

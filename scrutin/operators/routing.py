@@ -227,37 +227,27 @@ def _bigram_counts(df: DataFrame, col: str) -> DataFrame:
     return df.select(col, F.explode(grams).alias("g")).groupBy(col, "g").agg(F.count(F.lit(1)).alias(f"n_{col}"))
 
 
-# Below this many (word, keyword) combinations, pairing by length band is
-# cheaper than the bigram join; above it the bigram join forms far fewer pairs.
-BAND_PAIRING_LIMIT = 20_000_000
-
-
 def best_keyword_per_word(words: DataFrame, keywords: DataFrame, cutoff: float = 75.0) -> DataFrame:
     """For each distinct word, the keyword with the highest similarity >= cutoff (first in sorted order on ties).
 
-    similarity = 200 * LCS / (len w + len k). Candidate pairs are formed by
-    length band for small vocabularies and by shared bigrams otherwise (the
-    choice is made on measured distinct counts); both keep every pair that
-    can reach the cutoff. In the bigram join a pair
-    reaching the cutoff has LCS >= L = ceil(cutoff * (lw + lk) / 200), hence
-    at least 3L - lw - lk - 1 bigram occurrences in common (each of the
-    lw + lk - 2L skipped characters breaks at most one run of the common
-    subsequence), a length ratio of at least cutoff / (200 - cutoff), and a
-    Levenshtein distance of at most lw + lk - 2L. Only the survivors get the
-    exact LCS.
+    similarity = 200 * LCS / (len w + len k). A pair reaching the cutoff has
+    LCS >= L = ceil(cutoff * (lw + lk) / 200), hence at least 3L - lw - lk - 1
+    bigram occurrences in common (each of the lw + lk - 2L skipped characters
+    breaks at most one run of the common subsequence), a length ratio of at
+    least cutoff / (200 - cutoff), and a Levenshtein distance of at most
+    lw + lk - 2L. Pairs that must share a bigram meet through one; the others,
+    short strings at the usual cutoffs, meet by length. Only the survivors get
+    the exact LCS.
     """
     ratio = cutoff / (200.0 - cutoff)
     w = words.select("w").distinct().filter(F.length("w") >= 2)
     k = keywords.select(F.col("keyword").alias("k")).distinct().filter(F.length("k") >= 2)
     need = F.ceil(F.lit(cutoff) * (F.col("lw") + F.col("lk")) / F.lit(200.0))
-    if w.count() * k.count() <= BAND_PAIRING_LIMIT:
-        wl = w.withColumn("lw", F.length("w")).withColumn(
-            "lk", F.explode(F.sequence(F.ceil(F.col("lw") * F.lit(ratio)).cast("int"), F.floor(F.col("lw") / F.lit(ratio)).cast("int")))
-        )
-        pairs = wl.join(k.withColumn("lk", F.length("k")), "lk").filter(
-            F.levenshtein("w", "k") <= F.col("lw") + F.col("lk") - F.lit(2) * need
-        )
-        return _best_by_lcs(pairs, cutoff)
+    bound = F.lit(3) * need - F.col("lw") - F.col("lk") - F.lit(1)
+    close = F.levenshtein("w", "k") <= F.col("lw") + F.col("lk") - F.lit(2) * need
+    lengths = F.sequence(F.ceil(F.col("lw") * F.lit(ratio)).cast("int"), F.floor(F.col("lw") / F.lit(ratio)).cast("int"))
+    by_length = w.withColumn("lw", F.length("w")).withColumn("lk", F.explode(lengths)).filter(bound < 1)
+    by_length = by_length.join(k.withColumn("lk", F.length("k")), "lk").filter(close)
     shared = (
         _bigram_counts(w, "w")
         .join(_bigram_counts(k, "k"), "g")
@@ -266,12 +256,11 @@ def best_keyword_per_word(words: DataFrame, keywords: DataFrame, cutoff: float =
         .withColumn("lw", F.length("w"))
         .withColumn("lk", F.length("k"))
     )
-    pairs = shared.filter(
-        (F.col("common") >= F.lit(3) * need - F.col("lw") - F.col("lk") - F.lit(1))
-        & (F.least("lw", "lk") >= F.greatest("lw", "lk") * F.lit(ratio))
-        & (F.levenshtein("w", "k") <= F.col("lw") + F.col("lk") - F.lit(2) * need)
+    by_bigram = shared.filter(
+        (bound >= 1) & (F.col("common") >= bound) & (F.least("lw", "lk") >= F.greatest("lw", "lk") * F.lit(ratio)) & close
     )
-    return _best_by_lcs(pairs, cutoff)
+    columns = ["w", "k", "lw", "lk"]
+    return _best_by_lcs(by_length.select(*columns).unionByName(by_bigram.select(*columns)), cutoff)
 
 
 def _best_by_lcs(pairs: DataFrame, cutoff: float) -> DataFrame:

@@ -113,7 +113,7 @@ def session_question_counts(log: DataFrame, blocked_terms: list[str]) -> DataFra
         "session_id",
         first_matching_term(F.lower("question"), blocked_terms).isNotNull().alias("blocked"),
     )
-    return q.groupBy("session_id", F.to_date(F.col("ts")).alias("day")).agg(
+    return q.groupBy("session_id", F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_questions"),
         F.count_if("blocked").alias("n_blocked"),
         F.min("ts").alias("first_ts"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scrutin.operators import report_cells as R
+from scrutin.session import ensure_checkpoint_dir, scratch_path
+from scrutin.sources.results_io import write_results_csv
 from scrutin.sources.rules import rule_map
 from scrutin.sources.tables import read_table
 
@@ -23,15 +25,17 @@ def decode_region_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_report_cells(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Assemble, correct and repair the flat records; write them as CSV when ``output`` is given."""
+    """Assemble, correct and repair the flat records; write them as CSV to ``output``.
+
+    Without ``output`` the file goes under the session's shared output root.
+    """
+    ensure_checkpoint_dir(spark)
     rules = rule_map(read_table(spark, folder, "rule_maps"), "region")
     flat = R.ingest_report_cells(
         read_table(spark, folder, "report_cells"), rules, read_table(spark, folder, "corrections")
     )
-    if output is not None:
-        from scrutin.sources.results_io import write_results_csv
-
-        write_results_csv(flat, output)
+    flat = flat.checkpoint()
+    write_results_csv(flat, output or scratch_path(spark, "results-csv"))
     return flat
 
 

@@ -30,8 +30,10 @@ def load_star_schema(spark: SparkSession, folder: str, location: str | None = No
 
 
 def build_entity_dictionary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Dictionary entries of ``results_flat``; also written as JSON when ``output`` is given."""
+    """Dictionary entries of ``results_flat``, also written as one JSON object to ``output``.
+
+    Without ``output`` the file goes under the session's shared output root.
+    """
     entries = D.entity_dictionary(read_table(spark, folder, "results_flat"))
-    if output is not None:
-        D.write_dictionary_json(entries, output)
+    D.write_dictionary_json(entries, output or scratch_path(spark, "entity-dictionary"))
     return entries

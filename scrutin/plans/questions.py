@@ -104,9 +104,15 @@ def intent_fallback_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_context_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Retrieval context for every logged question: passages, memories, session history, question."""
+    """Retrieval context for every logged question: passages, memories, conversation history, question."""
     from scrutin.operators.answers import answer_context
     from scrutin.operators.memory import kept_memories
 
     memories = kept_memories(read_table(spark, folder, "exchanges"))
-    return answer_context(_log(spark, folder), read_table(spark, folder, "passages"), memories)
+    return answer_context(
+        _log(spark, folder),
+        read_table(spark, folder, "passages"),
+        memories,
+        asked=read_table(spark, folder, "question_vectors"),
+        turns=read_table(spark, folder, "chat_turns"),
+    )

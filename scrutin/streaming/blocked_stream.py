@@ -19,14 +19,15 @@ OUTPUT_SCHEMA = "question_id bigint, ts timestamp, session_id bigint, question s
 
 
 def _emitted(spark: SparkSession, out: str, below: int) -> DataFrame | None:
-    from py4j.protocol import Py4JJavaError
-
     from pyspark.errors import AnalysisException
 
     try:
         return spark.read.parquet(f"{out}/flagged").filter(F.col("batch") < below)
-    except (AnalysisException, Py4JJavaError):
-        return None
+    except AnalysisException as error:
+        # No batch was written yet. Any other failure must stop this one.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def flag_batch(batch: DataFrame, batch_id: int, out: str, blocked_terms: list[str]) -> None:

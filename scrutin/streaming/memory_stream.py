@@ -37,14 +37,15 @@ CANDIDATE_COLUMNS = ["exchange_id", "ts", "question", "reponse", "probe_vec", "s
 
 
 def _batches(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
-    from py4j.protocol import Py4JJavaError
-
     from pyspark.errors import AnalysisException
 
     try:
         df = spark.read.parquet(path)
-    except (AnalysisException, Py4JJavaError):
-        return None
+    except AnalysisException as error:
+        # No batch was written yet. Any other failure must stop this one.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
     if below is not None:
         df = df.filter(F.col("batch") < below)
     return df

@@ -45,3 +45,23 @@ def test_context_holds_passages_in_rank_order(spark, small_dir):
         assert positions == sorted(positions)
         assert body.startswith(AN.PREAMBLE)
         assert "Question : " in body
+
+
+def test_batch_contexts_name_the_place_that_was_asked(spark, mid_dir):
+    rows = questions.answer_context_batch(spark, mid_dir).select("question_id", "context").collect()
+    names = {r[0].lower() for r in read_table(spark, mid_dir, "passages").select("circonscription").distinct().collect() if r[0] and len(r[0]) > 4}
+    asked = found = 0
+    for r in rows:
+        before, question = r.context.rsplit("Question : ", 1)
+        places = [n for n in names if n in question.lower()]
+        asked += bool(places)
+        found += any(n in before.lower() for n in places)
+    assert asked > 20 and found / asked > 0.5
+
+
+def test_history_has_both_speakers(spark):
+    # Made up conversation.
+    turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 2, "assistant", "b"), (1, 5, "user", "c"), (1, 6, "assistant", None)], "conv_id bigint, turn bigint, role string, text string")
+    asked = spark.createDataFrame([(10, 1, 2), (11, 1, 6), (12, None, None)], "question_id bigint, conv_id bigint, turn bigint")
+    rows = {r.question_id: r.h for r in AN._conversation_history(asked, turns, 2).collect()}
+    assert rows == {10: "Utilisateur: a\nAssistant: b", 11: "Assistant: b\nUtilisateur: c"}

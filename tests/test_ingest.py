@@ -167,3 +167,16 @@ def test_place_rule_and_options(spark):
     assert hits("ta'fendi") == ["TA'FENDI, COMMUNE"]  # the part after the apostrophe
     assert hits("longname") == ["LONGNAME VILLAGE"]
     assert hits("ekona", accents=False) == ["ÉKONA COMMUNE"]
+
+
+def test_openers_name_the_latest_unnamed_record_like_brackets(spark):
+    records = spark.createDataFrame(
+        [("d", 1, 1, 7, ""), ("d", 1, 2, 7, ""), ("d", 1, 9, 7, "KEPT"), ("d", 1, 3, 8, "")],
+        "doc_id string, page int, row_idx int, code_circ bigint, nom_circ string",
+    )
+    openers = spark.createDataFrame(
+        [("d", 1, 3, 7, "FIRST"), ("d", 1, 4, 7, ""), ("d", 1, 5, 7, "SECOND"), ("d", 1, 6, 7, "THIRD"), ("d", 1, 1, 8, "TOO EARLY")],
+        "doc_id string, page int, row_idx int, code_circ bigint, opener_name string",
+    )
+    names = {(r.code_circ, r.row_idx): r.nom_circ for r in R.backfill_names(records, openers).collect()}
+    assert names == {(7, 1): "SECOND", (7, 2): "FIRST", (7, 9): "KEPT", (8, 3): ""}

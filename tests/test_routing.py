@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from scrutin.operators import routing as RT
@@ -54,10 +53,7 @@ def _lcs(a, b):
     return prev[-1]
 
 
-@pytest.mark.parametrize("limit", [None, 0])
-def test_similarity_scores(spark, monkeypatch, limit):
-    if limit is not None:
-        monkeypatch.setattr(RT, "BAND_PAIRING_LIMIT", limit)
+def test_similarity_scores(spark):
     words = spark.createDataFrame([("korogo",), ("cocodi",), ("dalao",), ("tabau",)], "w string")
     keywords = spark.createDataFrame([("korhogo",), ("cocody",), ("daloa",), ("taabo",)], "keyword string")
     got = {r.w: (r.keyword, round(r.score, 2)) for r in RT.best_keyword_per_word(words, keywords, cutoff=50).collect()}
@@ -80,10 +76,7 @@ def _suggest_py(question, aliases, keywords, cutoff=75.0):
     return None
 
 
-@pytest.mark.parametrize("pairing", ["band", "bigram"])
-def test_suggestions_match_brute_force(spark, small_dir, monkeypatch, pairing):
-    if pairing == "bigram":
-        monkeypatch.setattr(RT, "BAND_PAIRING_LIMIT", 0)
+def test_suggestions_match_brute_force(spark, small_dir):
     words = word_lists(read_table(spark, small_dir, "word_rules"))
     names = read_table(spark, small_dir, "results_flat").select("nom_circ")
     keywords_df = RT.place_keywords(names.groupBy().agg(F.max("nom_circ").alias("nom_circ")).unionByName(names), words.get("stopword", []))
@@ -151,3 +144,10 @@ def test_conversation_window(spark):
     assert got[9] == "Utilisateur: m5\nAssistant: m6\nUtilisateur: m7\nAssistant: m8\nUtilisateur: m9"
     assert got[5] == "Utilisateur: m1\nAssistant: m2\nUtilisateur: m3\nUtilisateur: m5"
     assert pd.Series(list(got.keys())).is_monotonic_increasing
+
+
+def test_low_cutoff_keeps_matches_without_common_bigrams(spark):
+    words = spark.createDataFrame([("axbxc",)], "w string")
+    keywords = spark.createDataFrame([("aybyc",)], "keyword string")
+    rows = RT.best_keyword_per_word(words, keywords, cutoff=50.0).collect()
+    assert [(r.w, r.keyword, r.score) for r in rows] == [("axbxc", "aybyc", 60.0)]
