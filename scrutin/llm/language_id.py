@@ -138,7 +138,7 @@ class Identifier:
         languages, scores = [], []
         for ws in split:
             found = self.table[np.fromiter(map(self.place.__getitem__, ws), dtype=np.int64, count=len(ws))].sum(axis=0)
-            if found[-1] == 0:
+            if found[-1] == 0 or not self.model.languages:
                 languages.append(UNKNOWN)
                 scores.append(0.0)
             else:
@@ -165,11 +165,12 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", id: s
 
     About ``texts_per_language`` texts, chosen by a hash of their id, and their
     ``words_per_language`` most frequent words are used for each language.
+    Without any labelled text every prediction is ``und``.
     """
     known = labelled.where(F.col(language).isNotNull()).select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(language).alias("language"))
     sizes = {r["language"]: r["count"] for r in known.groupBy("language").count().collect()}
     if not sizes:
-        raise ValueError("no labelled texts to learn languages from")
+        return PieceModel([], [])
     scale = 1_000_000
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, scale * texts_per_language // n)])
     chosen = known.where(F.pmod(F.xxhash64(F.lit("language"), "id"), F.lit(scale)) < F.element_at(share, F.col("language")))
