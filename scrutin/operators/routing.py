@@ -127,17 +127,20 @@ def place_keywords(names: DataFrame, stopwords: list[str], col: str = "nom_circ"
 def keyword_hits(texts: DataFrame, keywords: DataFrame, id_col: str = "question_id", text_col: str = "q") -> DataFrame:
     """(id, keyword) pairs where a keyword of 5+ characters is a substring of the text.
 
-    Exact and linear: every 5-character window of each text is equi-joined
-    to the keywords starting with it, then the full keyword is compared at
-    that position. No text-by-keyword product is formed.
+    Exact: every position of a text is equi-joined to the keywords that start
+    with its five characters, then compared with the whole keyword. A text is
+    cut into overlapping pieces first and a position carries no more than the
+    longest keyword, so cost grows with a text's length and not its square.
     """
-    windows = texts.filter(F.length(text_col) >= 5).select(
-        id_col,
-        text_col,
-        F.explode(F.sequence(F.lit(1), F.length(text_col) - 4)).alias("pos"),
-    ).withColumn("gram", F.substring(F.col(text_col), F.col("pos"), 5))
     kw = keywords.filter(F.length("keyword") >= 5).select("keyword", F.substring("keyword", 1, 5).alias("gram"))
-    hits = windows.join(kw, "gram").filter(F.substring(F.col(text_col), F.col("pos"), F.length("keyword")) == F.col("keyword"))
+    longest = kw.agg(F.max(F.length("keyword"))).first()[0] or 5
+    size = max(256, longest)
+    cut = texts.select(id_col, F.regexp_extract_all(text_col, F.lit(f"(?s).{{1,{size}}}"), 0).alias("_cut"))
+    overlap = lambda i: F.coalesce(F.substring(F.get("_cut", i + 1), 1, longest - 1), F.lit(""))
+    pieces = cut.select(id_col, F.explode(F.transform("_cut", lambda c, i: F.concat(c, overlap(i)))).alias("_piece")).filter(F.length("_piece") >= 5)
+    starts = F.sequence(F.lit(1), F.least(F.lit(size), F.length("_piece") - 4))
+    windows = pieces.select(id_col, F.explode(F.transform(starts, lambda p: F.substring(F.col("_piece"), p, F.lit(longest)))).alias("_at"))
+    hits = windows.withColumn("gram", F.substring("_at", 1, 5)).join(kw, "gram").filter(F.col("_at").startswith(F.col("keyword")))
     return hits.select(id_col, "keyword").distinct()
 
 

@@ -96,11 +96,11 @@ def session_question_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def intent_fallback_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Route the log, train on the questions the rules label SQL or RAG, label the unresolved ones."""
+    """Route the log and label its unresolved questions, learning from those labelled by hand."""
     from scrutin.operators.answers import intent_fallback
 
     routed = route_question_log(spark, folder)
-    return intent_fallback(routed)
+    return intent_fallback(routed, labelled=read_table(spark, folder, "labelled_questions"))
 
 
 def answer_context_batch(spark: SparkSession, folder: str) -> DataFrame:

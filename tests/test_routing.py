@@ -151,3 +151,11 @@ def test_low_cutoff_keeps_matches_without_common_bigrams(spark):
     keywords = spark.createDataFrame([("aybyc",)], "keyword string")
     rows = RT.best_keyword_per_word(words, keywords, cutoff=50.0).collect()
     assert [(r.w, r.keyword, r.score) for r in rows] == [("axbxc", "aybyc", 60.0)]
+
+
+def test_keywords_are_found_anywhere_in_a_long_question(spark):
+    # Invented place names; one lies across a cut, one at the very end.
+    text = "x" * 253 + "zorbo" + " mot" * 20_000 + " alvoville"
+    texts = spark.createDataFrame([(1, text), (2, "zorb"), (3, None), (4, "")], "question_id bigint, q string")
+    keywords = spark.createDataFrame([("zorbo",), ("alvoville",), ("alvovilles",)], "keyword string")
+    assert {(r.question_id, r.keyword) for r in RT.keyword_hits(texts, keywords).collect()} == {(1, "zorbo"), (1, "alvoville")}
