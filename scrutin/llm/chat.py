@@ -58,7 +58,7 @@ def format_conversations(df: DataFrame, conversation: str = "conv_id", turn: str
     grouped = grouped.withColumn("_first", F.filter(opens, lambda i: i.isNotNull()))
 
     first = F.col("_first")
-    message = lambda i, k: F.struct(
+    message = lambda i, k: F.struct(
         F.get(turns, i)["role"].alias("role"),
         F.transform(F.slice(turns, i + 1, F.coalesce(F.get(first, k + 1), F.size(turns)) - i), lambda t: t["text"]).alias("texts"),
     )

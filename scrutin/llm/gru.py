@@ -59,7 +59,7 @@ class Gru:
 
     def __init__(self, seed: int = 1):
         rng = np.random.default_rng(seed)
-        draw = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
+        draw = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
         self.weights = {
             "read": draw(KNOWN + 2, 3 * HIDDEN),
             "state": draw(HIDDEN, 2 * HIDDEN),

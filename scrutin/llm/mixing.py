@@ -73,7 +73,7 @@ def mix_sources(df: DataFrame, id: str = "doc_id", source: str = "source", text:
     parts = parts.select("source", "_part", F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_offset"))
     targets = source_targets(dealt.groupBy("source").agg(F.sum("size").alias("source_size")), weights, cap)
 
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
+    same = lambda a, b: a["source"].eqNullSafe(b["source"])
     parts = parts.join(targets, same(parts, targets)).drop(targets["source"])
     within = Window.partitionBy("source", "_part").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
     dealt = dealt.withColumn("_before", F.coalesce(F.sum("size").over(within), F.lit(0)))

@@ -74,7 +74,7 @@ def search_pages(queries: np.ndarray, own_ids: np.ndarray, floor: np.ndarray, pa
     probe = np.column_stack([queries, np.zeros(len(queries))])
     squares = (queries * queries).sum(axis=1)
     # The farthest a vector may be and still reach a score, with room for rounding.
-    reach = lambda score: np.sqrt(np.maximum(squares + longest - 2 * score, 0)) * (1 + 1e-9) + 1e-6
+    reach = lambda score: np.sqrt(np.maximum(squares + longest - 2 * score, 0)) * (1 + 1e-9) + 1e-6
     best = np.full((len(queries), most), -np.inf)
     first = np.full((len(queries), most), np.iinfo(np.int64).max)
     where = np.zeros((len(queries), most, 2), dtype=np.int64)

@@ -52,7 +52,7 @@ def _nearest(edges: DataFrame) -> DataFrame:
 
 
 def _edges(node: list, near: list, distance: list) -> pd.DataFrame:
-    join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
+    join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
     return pd.DataFrame({"node": join(node, np.int64), "near": join(near, np.int64), "distance": join(distance, np.float32)})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def is_finite(vec: Column) -> Column:
     """True for vectors that are not null and hold neither nulls nor NaN nor infinities."""
-    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     return F.coalesce((F.size(vec) > 0) & ~F.exists(vec, bad), F.lit(False))
 
 

@@ -50,7 +50,7 @@ class Vocabulary:
     def __init__(self, spec: str):
         model = json.loads(spec)
         symbols = byte_symbols()
-        as_bytes = lambda token: bytes(symbols[c] for c in token)
+        as_bytes = lambda token: bytes(symbols[c] for c in token)
         self.special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
         vocab = {t: i for t, i in model["model"]["vocab"].items() if t not in self.special}
         size = 1 + max([*vocab.values(), *self.special.values()])
