@@ -39,9 +39,13 @@ CONSTITUENCY_COLUMNS = [
 ]
 
 
-def build_results(flat: DataFrame) -> DataFrame:
-    """Project the candidate fact table; repeats, case and NULLs are kept as they are."""
+def build_results(flat: DataFrame, *keys: str) -> DataFrame:
+    """Project the candidate fact table; repeats, case and NULLs are kept as they are.
+
+    ``keys`` are further columns that a code is only unique within, such as the report.
+    """
     return flat.select(
+        *keys,
         F.col("code_circ").cast("bigint").alias("code_circ"),
         "nom_candidat",
         F.col("parti").alias("nom_parti"),
@@ -52,15 +56,15 @@ def build_results(flat: DataFrame) -> DataFrame:
     )
 
 
-def build_constituencies(flat: DataFrame) -> DataFrame:
-    """One row per code: the largest value of each attribute, taken independently.
+def build_constituencies(flat: DataFrame, *keys: str) -> DataFrame:
+    """One row per code (and ``keys``): the largest value of each attribute, taken independently.
 
     Values from different rows can mix (a row carrying a neighbour's totals
     wins if it is larger); repeats do not change the result. The aggregate is
     partial on the map side, so a code holding a large share of the rows costs
     one row per task in the shuffle.
     """
-    agg = flat.groupBy(F.col("code_circ").cast("bigint").alias("code_circ")).agg(
+    agg = flat.groupBy(*keys, F.col("code_circ").cast("bigint").alias("code_circ")).agg(
         F.max("nom_circ").alias("nom_circ"),
         F.max("region").alias("nom_region"),
         F.max("nb_bv").cast("bigint").alias("nb_bv"),

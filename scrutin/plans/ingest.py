@@ -43,6 +43,7 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Seat audit per report, before and after corrections and repair."""
     rules = rule_map(read_table(spark, folder, "rule_maps"), "region")
     cells = read_table(spark, folder, "report_cells")
-    before = R.assemble_records(cells, rules)
-    after = R.ingest_report_cells(cells, rules, read_table(spark, folder, "corrections"))
+    ensure_checkpoint_dir(spark)
+    before = R.assemble_records(cells, rules).checkpoint()
+    after = R.repair_records(before, read_table(spark, folder, "corrections"))
     return R.seat_audit(before, "extracted").unionByName(R.seat_audit(after, "repaired"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrutin.session import scratch_path
+from scrutin.session import output_root, scratch_path
 from scrutin.sources import dictionary as D
 from scrutin.sources import results_io as IO
 from scrutin.sources.tables import read_table
@@ -19,12 +19,12 @@ def load_star_schema(spark: SparkSession, folder: str, location: str | None = No
 
     Each load replaces the published ``circonscriptions`` and ``resultats``;
     after the call they hold the legacy load. Without ``location`` the
-    versions go under the session's shared output root.
+    tables go to ``star-schema`` under the session's shared output root.
     """
-    location = location or scratch_path(spark, "star-schema")
+    location = location or f"{output_root(spark)}/star-schema"
     audits = []
     for name in ("results_flat", "legacy_results"):
-        audit = IO.load_star_schema(spark, read_table(spark, folder, name), f"{location}/{name}")
+        audit = IO.load_star_schema(spark, read_table(spark, folder, name), location)
         audits.append(spark.createDataFrame(audit.collect(), audit.schema))
     return audits[0].unionByName(audits[1])
 
