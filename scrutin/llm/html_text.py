@@ -30,6 +30,10 @@ from scrutin.llm.labelled_pages import labelled_pages
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 NOT_TEXT = {"script", "style", "noscript", "template", "title", "head", "svg", "iframe", "object"}
+# Elements that can stand in a head; any other one, or text, ends it.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+# "/>" ends these; it means nothing on an HTML element.
+FOREIGN = {"svg", "math"}
 # Elements that end when another of the listed ones starts, up to the nearest container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = {"ul", "ol", "dl", "table", "select", "div", "article", "section", "body", "td", "th", "blockquote", "aside", "main"}
@@ -52,7 +56,14 @@ class Page(HTMLParser):
         self.hidden -= sum(tag in NOT_TEXT for _, tag in self.open[at:])
         del self.open[at:]
 
+    def _end_head(self) -> None:
+        at = next((i for i, (_, tag) in enumerate(self.open) if tag == "head"), None)
+        if at is not None:
+            self._end(at)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.open[-1][1] == "head" and tag not in IN_HEAD):
+            self._end_head()
         if tag not in INLINE:
             self.text.append((0, " "))
             closes = ENDS.get(tag, {"p"})
@@ -73,7 +84,9 @@ class Page(HTMLParser):
         self.hidden += tag in NOT_TEXT
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # "/>" only ends elements that have no content anyway
+        self.handle_starttag(tag, attrs)
+        if tag in FOREIGN:
+            self._end(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -86,6 +99,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][1] == "head" and data.strip():
+            self._end_head()
         if not self.hidden:
             self.text.append((self.open[-1][0], data))
 

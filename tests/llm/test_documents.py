@@ -118,6 +118,20 @@ def test_main_text_of_pages(spark):
     assert rows == {1: "A title First & bold line. Second", 2: "", 3: ""}
 
 
+def test_text_after_an_open_head_is_kept():
+    # Made-up pages that leave out </head>.
+    article = "<article><h1>Title</h1><p>Some text.</p></article>"
+    heads = ["<head><title>T</title><body>", "<head><title>T</title>", "<head><meta charset=utf-8><noscript><img src=x></noscript><body>"]
+    assert html_text.train().text([html_text.Page("<html>" + h + article) for h in heads]) == ["Title Some text."] * 3
+    assert "".join(t for _, t in html_text.Page("<head><title>T</title>Bare text").text).split() == ["Bare", "text"]
+
+
+def test_self_closed_svg_hides_nothing():
+    # A made-up page with an icon before its text.
+    page = '<body><article><svg class="icon"/><h1>Title</h1><p>Some <svg/>text.</p><svg><text>Icon</text></svg></article></body>'
+    assert html_text.train().text([html_text.Page(page)]) == ["Title Some text."]
+
+
 def test_formatted_conversations_read_back(spark):
     # Made-up turns that contain the template's own control strings.
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "user", "<\\|x"), (1, 2, "assistant", None), (1, 3, "assistant", "<|im_next|>\n"), (2, None, None, "x")]
