@@ -2,15 +2,17 @@
 
 A small recurrent network reads a text word by word. Its output is factored:
 it predicts the class of the next word, then the word within the class. The
-most frequent words have classes of equal size; all rarer words share one class,
-in which a word's probability follows from its count in the training texts, and
-one more share is left for words never seen. So every word of every text has a
-probability, and these add up to one.
-
-Counts cover all training texts. The network itself learns from a bounded
-sample of them, by back-propagation truncated to short windows; its state is
-carried from window to window, in training and in scoring, so that a text of any
-length is scored as a whole.
+most frequent words have classes of equal size, and their number grows with the
+square root of the vocabulary, so that the weights fit one task; all rarer words
+share one class, in which a word's probability follows from its count in the
+training texts, and one more share is left for words never seen. So every word
+of every text has a probability, and these add up to one.
+
+Counts and network learn from all training texts. Every task takes its part of
+them through back-propagation truncated to short windows, from the same weights;
+after each round the tasks' weights are averaged. The state is carried from
+window to window, in training and in scoring, so that a text of any length is
+scored as a whole.
 
 Words are separated by ASCII white space, with A-Z in lower case; every text ends
 with an end token. A null text is scored like an empty one: its end token alone.
@@ -18,10 +20,13 @@ with an end token. A null text is scored like an empty one: its end token alone.
 
 from __future__ import annotations
 
+import copy
+import math
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +35,17 @@ from scrutin.llm.bpe import bound_batches
 from scrutin.session import scratch_path
 
 HIDDEN = 24
-CLASSES, CLASS_SIZE = 64, 32
-KNOWN = CLASSES * CLASS_SIZE
-RARE, END = KNOWN, KNOWN + 1
-# Training: texts at most, parallel lanes, steps between gradient updates.
-SAMPLE_TEXTS, LANES, WINDOW = 1500, 64, 24
+# Words told apart: so many at least, and so many times the square root of the vocabulary.
+KNOWN, GROWTH = 2048, 64
+# Training: parallel lanes at most, updates of each lane in one go through a piece, steps between updates.
+LANES, UPDATES, WINDOW = 256, 256, 24
+PIECE = LANES * UPDATES * WINDOW
+# Words that each task reads before the first averaging; every round is twice as long as the one before.
+FIRST_ROUND = 300_000
+# Inputs of fewer words than this are read twice.
+READ_TWICE = 1_000_000
+# Rows of weights averaged together.
+BLOCK = 512
 # Words whose counts every task holds; the counts of all others are joined.
 FREQUENT = 200_000
 # Texts scored side by side.
@@ -49,26 +60,45 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities in place of the scores ``x``, and the log probability of entry ``at`` of each row."""
+    x -= x.max(axis=1, keepdims=True)
+    rows = np.arange(len(x))
+    chosen = x[rows, at]
+    np.exp(x, out=x)
+    total = x.sum(axis=1, keepdims=True)
+    x /= total
+    return x, chosen - np.log(total[:, 0])
+
+
+def _with_one(h: np.ndarray) -> np.ndarray:
+    return np.concatenate([h, np.ones((len(h), 1), dtype=h.dtype)], axis=1)
 
 
 class Gru:
-    """The network: gated state, class output, and word output within each class."""
+    """The network: gated state, class output, and word output within each class.
+
+    It tells ``known`` words apart, in about as many classes as each class has
+    words. Two more tokens follow them: any rarer word, and the end of a text.
+    """
 
-    def __init__(self, seed: int = 1):
+    def __init__(self, known: int = KNOWN, seed: int = 1):
         rng = np.random.default_rng(seed)
-        draw = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
+        draw = lambda *shape: (rng.standard_normal(shape, dtype=np.float32) * np.float32(0.1))
+        self.known, self.rare, self.end = known, known, known + 1
+        self.classes = math.ceil(math.sqrt(known))
+        self.size = -(-known // max(1, self.classes))
+        self.classes = -(-known // max(1, self.size))
         self.weights = {
-            "read": draw(KNOWN + 2, 3 * HIDDEN),
+            "read": draw(known + 2, 3 * HIDDEN),
             "state": draw(HIDDEN, 2 * HIDDEN),
             "new": draw(HIDDEN, HIDDEN),
-            "class": draw(HIDDEN, CLASSES + 2),
-            "class_bias": np.zeros(CLASSES + 2, dtype=np.float32),
-            "word": draw(CLASSES, HIDDEN, CLASS_SIZE),
-            "word_bias": np.zeros((CLASSES, CLASS_SIZE), dtype=np.float32),
+            "class": draw(self.classes + 2, HIDDEN + 1),  # the last column is the bias
+            "word": draw(self.classes * self.size, HIDDEN + 1),
         }
+        self.weights["word"][known:, -1] = -1e9  # places without a word
+        self.squares = {k: np.zeros(len(w), dtype=np.float32) for k, w in self.weights.items()}
+        self.updates = {k: np.zeros(len(w), dtype=np.float32) for k, w in self.weights.items()}
 
     def step(self, token: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         """New state, and what the backward pass needs of this step."""
@@ -79,86 +109,86 @@ class Gru:
         new = np.tanh(read[:, 2 * HIDDEN :] + (use * h) @ w["new"])
         return new + keep * (h - new), keep, use, new
 
-    def log_prob(self, h: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Log probability of each target (a known word, RARE or END) given the state before it."""
-        w = self.weights
-        group = np.where(target < KNOWN, target // CLASS_SIZE, target - KNOWN + CLASSES)
-        out = _log_softmax(h @ w["class"] + w["class_bias"])[np.arange(len(h)), group]
+    def _groups(self, target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+        """The class of each target, and the places of the targets in each class of words."""
+        group = np.where(target < self.known, target // max(1, self.size), target - self.known + self.classes)
         order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            at = order[ends[c] : ends[c + 1]]
-            if len(at):
-                out[at] += _log_softmax(h[at] @ w["word"][c] + w["word_bias"][c])[np.arange(len(at)), target[at] % CLASS_SIZE]
+        ends = np.searchsorted(group[order], np.arange(self.classes + 1)).tolist()
+        return group, [(c, order[a:b]) for c, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+
+    def log_prob(self, h: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Log probability of each target (a known word, a rare one or the end) given the state before it."""
+        h, (group, members) = _with_one(h), self._groups(target)
+        out = _softmax(h @ self.weights["class"].T, group)[1]
+        for c, at in members:
+            words = self.weights["word"][c * self.size : (c + 1) * self.size]
+            out[at] += _softmax(h[at] @ words.T, target[at] % self.size)[1]
         return out
 
-    def learn(self, tokens: np.ndarray, target: np.ndarray, h: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, float]:
-        """Gradients over one window (steps x lanes) from state ``h``, the state after it, and the mean loss."""
+    def _update(self, name: str, rows: np.ndarray | slice, slope: np.ndarray, rate: float) -> None:
+        """One step down the slope, shorter for rows that have moved much already."""
+        self.squares[name][rows] += (slope * slope).mean(axis=1)
+        self.updates[name][rows] += 1
+        self.weights[name][rows] -= rate * slope / (np.sqrt(self.squares[name][rows]) + 1e-10)[:, None]
+
+    def learn(self, tokens: np.ndarray, target: np.ndarray, h: np.ndarray, rate: float) -> np.ndarray:
+        """Learn from one window (steps x lanes) that begins in state ``h``; returns the state after it."""
         w = self.weights
-        states, kept = [h], []
+        before, states, kept = [], [], []
         for t in range(len(tokens)):
-            h = np.where((tokens[t] == END)[:, None], 0, states[-1])  # a new text
-            h, *rest = self.step(tokens[t], h)
+            before.append(np.where((tokens[t] == self.end)[:, None], np.float32(0), h))  # a new text
+            h, *rest = self.step(tokens[t], before[-1])
             kept.append(rest)
             states.append(h)
-        flat, goal = np.concatenate(states[1:]), target.ravel()
-        rows = np.arange(len(flat))
-        group = np.where(goal < KNOWN, goal // CLASS_SIZE, goal - KNOWN + CLASSES)
-        log_class = _log_softmax(flat @ w["class"] + w["class_bias"])
-        loss, d_class = -log_class[rows, group].sum(), np.exp(log_class)
-        d_class[rows, group] -= 1
-        grad = {k: np.zeros_like(v) for k, v in w.items()}
-        grad["class"], grad["class_bias"] = flat.T @ d_class, d_class.sum(axis=0)
-        d_flat = d_class @ w["class"].T
-        for c in np.unique(group[group < CLASSES]):
-            at = np.flatnonzero(group == c)
-            log_word = _log_softmax(flat[at] @ w["word"][c] + w["word_bias"][c])
-            here = np.arange(len(at)), goal[at] % CLASS_SIZE
-            loss -= log_word[here].sum()
-            d_word = np.exp(log_word)
-            d_word[here] -= 1
-            grad["word"][c], grad["word_bias"][c] = flat[at].T @ d_word, d_word.sum(axis=0)
-            d_flat[at] += d_word @ w["word"][c].T
-        d_out, d_next = d_flat.reshape(len(tokens), -1, HIDDEN), np.zeros_like(h)
+        flat, goal = _with_one(np.concatenate(states)), target.ravel()
+        group, members = self._groups(goal)
+        d_class = _softmax(flat @ w["class"].T, group)[0]
+        d_class[np.arange(len(flat)), group] -= 1
+        d_flat = d_class @ w["class"]
+        for c, at in members:
+            rows = slice(c * self.size, (c + 1) * self.size)
+            d_word = _softmax(flat[at] @ w["word"][rows].T, goal[at] % self.size)[0]
+            d_word[np.arange(len(at)), goal[at] % self.size] -= 1
+            d_flat[at] += d_word @ w["word"][rows]
+            self._update("word", rows, d_word.T @ flat[at] / len(flat), rate)
+        d_out, d_next = d_flat[:, :HIDDEN].reshape(len(tokens), -1, HIDDEN), np.zeros_like(h)
+        d_read = np.empty((*tokens.shape, 3 * HIDDEN), dtype=np.float32)
         for t in range(len(tokens) - 1, -1, -1):
-            fresh = (tokens[t] == END)[:, None]
-            before = np.where(fresh, 0, states[t])
             keep, use, new = kept[t]
             d = d_out[t] + d_next
             d_new = d * (1 - keep) * (1 - new**2)
             d_used = d_new @ w["new"].T
-            d_gates = np.concatenate([d * (before - new) * keep * (1 - keep), d_used * before * use * (1 - use)], axis=1)
-            grad["new"] += (use * before).T @ d_new
-            grad["state"] += before.T @ d_gates
-            np.add.at(grad["read"], tokens[t], np.concatenate([d_gates, d_new], axis=1))
-            d_next = np.where(fresh, 0, d * keep + d_used * use + d_gates @ w["state"].T)
-        return {k: g / len(flat) for k, g in grad.items()}, h, float(loss) / len(flat)
-
-    def fit(self, texts: list[np.ndarray], passes: int = 2, rate: float = 0.01) -> Gru:
+            d_read[t, :, :HIDDEN] = d * (before[t] - new) * keep * (1 - keep)
+            d_read[t, :, HIDDEN : 2 * HIDDEN] = d_used * before[t] * use * (1 - use)
+            d_read[t, :, 2 * HIDDEN :] = d_new
+            d_next = d * keep + d_used * use + d_read[t, :, : 2 * HIDDEN] @ w["state"].T
+            d_next[tokens[t] == self.end] = 0
+        d_read = d_read.reshape(-1, 3 * HIDDEN) / len(flat)
+        given, used = np.concatenate(before), np.concatenate([use for _, use, _ in kept])
+        every = slice(None)
+        self._update("class", every, d_class.T @ flat / len(flat), rate)
+        self._update("state", every, given.T @ d_read[:, : 2 * HIDDEN], rate)
+        self._update("new", every, (used * given).T @ d_read[:, 2 * HIDDEN :], rate)
+        order = np.argsort(tokens, axis=None, kind="stable")
+        words, starts = np.unique(tokens.ravel()[order], return_index=True)
+        self._update("read", words, np.add.reduceat(d_read[order], starts), rate)
+        return h
+
+    def fit(self, texts: list[np.ndarray], passes: int = 2, rate: float = 0.1) -> Gru:
         """Learn from token arrays, laid end to end in parallel lanes."""
-        stream = np.concatenate([np.append(t, END) for t in texts]) if texts else np.zeros(0, dtype=np.int64)
-        lanes = min(LANES, max(1, len(stream) // WINDOW))
-        steps = len(stream) // lanes
-        if steps == 0:
-            return self
-        goal = stream[: steps * lanes].reshape(lanes, steps).T
-        given = np.concatenate([np.full((1, lanes), END), goal[:-1]])
-        first = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        second = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        updates, total = 0, passes * -(-steps // WINDOW)
+        stream = np.concatenate([np.append(t, self.end) for t in texts]) if texts else np.zeros(0, dtype=np.int64)
+        lanes = min(LANES, max(1, len(stream) // (WINDOW * UPDATES)))
+        # The last lane is filled up from the start.
+        steps = -(-len(stream) // lanes)
+        goal = np.resize(stream, steps * lanes).reshape(lanes, steps).T
+        given = np.concatenate([np.full((1, lanes), self.end), goal[:-1]])
         for _ in range(passes):
             h = np.zeros((lanes, HIDDEN), dtype=np.float32)
             for at in range(0, steps, WINDOW):
-                grad, h, _ = self.learn(given[at : at + WINDOW], goal[at : at + WINDOW], h)
-                updates += 1
-                now = rate * (1 - updates / (total + 1)) * np.sqrt(1 - 0.999**updates) / (1 - 0.9**updates)
-                for k, g in grad.items():
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.001 * (g * g - second[k])
-                    self.weights[k] -= (now * first[k] / (np.sqrt(second[k]) + 1e-8)).astype(np.float32)
+                h = self.learn(given[at : at + WINDOW], goal[at : at + WINDOW], h, rate)
         return self
 
-    def score(self, texts: list[np.ndarray], window: int = 32) -> np.ndarray:
+    def score(self, texts: list[np.ndarray], together: int = 16_384) -> np.ndarray:
         """Natural log probability of each text with its end token.
 
         Texts run side by side, longest first, and leave when they end.
@@ -166,17 +196,17 @@ class Gru:
         lengths = np.array([len(t) + 1 for t in texts])
         order = np.argsort(-lengths, kind="stable")
         total, h = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN), dtype=np.float32)
-        last = np.full(len(texts), END)
-        going = len(texts)
-        for at in range(0, int(lengths.max(initial=0)), window):
-            going = int((lengths[order[:going]] > at).sum())
+        last = np.full(len(texts), self.end)
+        going, at, window = len(texts), 0, 0
+        while going := int((lengths[order[:going]] > (at := at + window)).sum()):
+            window = min(1024, max(4, together // going))  # the fewer texts are left, the longer
             rows = order[:going]
             goal = np.full((window, going), -1)
             for i, r in enumerate(rows):
                 part = texts[r][at : at + window]
                 goal[: len(part), i] = part
                 if len(part) < window:
-                    goal[len(part), i] = END
+                    goal[len(part), i] = self.end
             h, states = h[:going], []
             for t in range(window):
                 h = self.step(last[:going], h)[0]
@@ -189,6 +219,77 @@ class Gru:
         return total
 
 
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """The sum of the tasks' arrays for one block of weights."""
+    total = np.frombuffer(rows["total"].iloc[0], dtype=np.float32).copy()
+    for more in rows["total"].iloc[1:]:
+        total += np.frombuffer(more, dtype=np.float32)
+    return pd.DataFrame({"name": rows["name"].iloc[:1], "block": rows["block"].iloc[:1], "total": [total.tobytes()]})
+
+
+def _round(network: Gru, tokens: DataFrame) -> None:
+    """Let every task learn from its texts, and average what they learned, row by row, by the number of updates."""
+    holder = tokens.sparkSession.sparkContext.broadcast(network)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, texts, size = None, [], 0
+        for batch in batches:
+            own = own or copy.deepcopy(holder.value)
+            for text in batch.column(0):
+                texts.append(np.frombuffer(text.as_buffer(), dtype=np.int32))
+                size += len(texts[-1]) + 1
+                if size >= PIECE:
+                    own.fit(texts, passes=1)
+                    texts, size = [], 0
+        if texts:
+            own.fit(texts, passes=1)
+        for name, weights in own.weights.items() if own else ():
+            for at in range(0, len(weights), BLOCK):
+                n = own.updates[name][at : at + BLOCK, None]
+                if n.any():
+                    total = np.concatenate([weights[at : at + BLOCK] * n, own.squares[name][at : at + BLOCK, None] * n, n], axis=1)
+                    yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([at], pa.int32()), pa.array([total.astype(np.float32).tobytes()])], ["name", "block", "total"])
+
+    kinds = "name string, block int, total binary"
+    found = tokens.select("tokens").mapInArrow(learn, kinds).groupBy("name", "block").applyInPandas(_add_up, kinds).toArrow()
+    for name, at, total in zip(*[found[c].to_pylist() for c in ("name", "block", "total")]):
+        weights = network.weights[name]
+        total = np.frombuffer(total, dtype=np.float32).reshape(-1, weights.shape[1] + 2)
+        moved = np.flatnonzero(total[:, -1])
+        mean = total[moved, :-1] / total[moved, -1:]
+        weights[at + moved], network.squares[name][at + moved] = mean[:, :-1], mean[:, -1]
+    holder.destroy()
+
+
+def train(training: DataFrame, words: list[bytes], size: int) -> Gru:
+    """A network that tells ``words`` apart, from all texts of ``training`` (``id, text``), ``size`` words in all."""
+    spark = training.sparkSession
+    network = Gru(len(words))
+    tasks = spark.sparkContext.defaultParallelism
+    rounds = max(1, math.ceil(math.log2(1 + size / (tasks * FIRST_ROUND))))
+    place = spark.sparkContext.broadcast({w: i for i, w in enumerate(words)})
+    rare = network.rare
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = place.value.get
+        for batch in batches:
+            tokens = [np.array([find(w, rare) for w in words_of(t)], dtype=np.int32).tobytes() for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], ["round", "tokens"])
+
+    # Round r holds 2^r of 2^rounds - 1 parts of the texts.
+    part = F.pmod(F.xxhash64(F.lit("round"), "id"), F.lit(2**rounds - 1)) + 1
+    texts = training.select(F.floor(F.log2(part + 0.5)).cast("int").alias("round"), "text")
+    path = scratch_path(spark, "training-tokens")
+    texts.mapInArrow(encode, "round int, tokens binary").write.partitionBy("round").parquet(path)
+    tokens = spark.read.schema("tokens binary, round int").parquet(path)
+    for _ in range(2 if size < READ_TWICE else 1):
+        for r in range(rounds):
+            _round(network, tokens.where(F.col("round") == r))
+    # Only the weights are needed from here on.
+    network.squares, network.updates = {}, {}
+    return network
+
+
 class Scorer:
     """The network with the frequent words' counts and the totals of all counts."""
 
@@ -196,21 +297,21 @@ class Scorer:
         self.network, self.texts, self.tokens, self.distinct = network, texts, tokens, distinct
         self.place = {w: i for i, w in enumerate(words)}
         self.log_count = np.log10(np.append(counts, 0) + 1.0)
-        known = counts[:KNOWN].sum()
+        known = counts[: network.known].sum()
         # Rare words share what is not among the known words, and one unseen word.
-        self.rare_total = np.log10(tokens - texts - known + max(0, distinct - 1 - len(counts[:KNOWN])) + 1)
+        self.rare_total = np.log10(tokens - texts - known + max(0, distinct - 1 - len(counts[: network.known])) + 1)
 
     def score(self, texts: list[str | None]) -> dict[str, list]:
         split = [words_of(t) for t in texts]
         none = len(self.place)
         places = [np.fromiter((self.place.get(w, none) for w in ws), dtype=np.int64, count=len(ws)) for ws in split]
-        log_prob = self.network.score([np.minimum(p, RARE) for p in places]) / np.log(10)
+        log_prob = self.network.score([np.minimum(p, self.network.rare) for p in places]) / np.log(10)
         end = np.log10(self.texts + 1.0)
         rows = zip(split, places, log_prob)
         out: dict[str, list] = {"n_tokens": [], "n_known": [], "base": [], "score": [], "rare": []}
         for ws, p, score in rows:
             logs = self.log_count[p]
-            rare = p >= RARE
+            rare = p >= self.network.rare
             out["n_tokens"].append(len(p) + 1)
             out["n_known"].append(int((p < none).sum()) + (self.texts > 0))
             out["base"].append(float(logs.sum() + end))
@@ -250,13 +351,11 @@ def score_texts(df: DataFrame, training: DataFrame, id: str = "doc_id", text: st
     texts = training.count()
     distinct, seen = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     tokens, distinct = seen + texts, distinct + (texts > 0)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    known = min(distinct - (texts > 0), max(KNOWN, GROWTH * math.isqrt(distinct)))
+    frequent = counts.orderBy(F.desc("n"), "word").limit(max(FREQUENT, known)).toArrow()
     words, numbers = frequent["word"].to_pylist(), frequent["n"].to_numpy().astype(np.float64)
-
-    part = F.pmod(F.xxhash64(F.lit("sample"), id), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE_TEXTS / max(1, texts)))
-    place = {w: i for i, w in enumerate(words[:KNOWN])}
-    sample = [np.array([place.get(w, RARE) for w in words_of(r[0])], dtype=np.int64) for r in training.where(part).select(text).limit(2 * SAMPLE_TEXTS).collect()]
-    model = spark.sparkContext.broadcast(Scorer(Gru().fit(sample), words, numbers, texts, tokens, distinct))
+    network = train(training.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text")), words[:known], tokens)
+    model = spark.sparkContext.broadcast(Scorer(network, words, numbers, texts, tokens, distinct))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []

@@ -108,6 +108,15 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark, mid_dir):
     assert (found[2].n_tokens, found[3].n_known) == (1, 1)
 
 
+def test_language_model_learns_from_every_text(spark, monkeypatch):
+    # Made-up texts: each has two words of its own, so every text that is left out leaves two words untouched.
+    monkeypatch.setattr(gru, "FIRST_ROUND", 5000)
+    docs = spark.range(3000).selectExpr("id", "concat('a', id, ' b', id) AS text")
+    network = gru.train(docs, [f"{c}{i}".encode() for i in range(3000) for c in "ab"], 3 * 3000)
+    fresh = gru.Gru(6000).weights["read"]
+    assert network.classes > 64 and (network.weights["read"][:6000] != fresh[:6000]).any(axis=1).all()
+
+
 def test_main_text_of_pages(spark):
     # A made-up page with the usual surroundings.
     page = """<html><head><title>T</title><script>var x = "</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>
