@@ -7,9 +7,8 @@ end when few links change. A query walks the graph from a few entries: it
 follows the links of the nearest vectors found so far until none of them leads
 anywhere nearer.
 
-The graph is built on vectors rounded to 8 bits a component; the search measures
-Euclidean distance on the original ones in double precision, with ties to
-smaller ids. Equal vectors are one vertex, whatever number of rows shares them.
+All distances are Euclidean, measured on the original vectors in double
+precision, with ties to smaller ids. Equal vectors are one vertex, whatever number of rows shares them.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ ROUNDS, SETTLED = 8, 0.1
 # Search: nearest vertices remembered, those followed in one round, and where strangers start.
 BEAM, FOLLOWED, ENTRIES = 256, 64, 8
 
-EDGES = "node bigint, near bigint, distance float"
+EDGES = "node bigint, near bigint, distance double"
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
@@ -41,7 +40,7 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def _codes(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype=np.int8).reshape(len(column), -1).astype(np.float32)
+    return np.frombuffer(b"".join(column), dtype=np.float32).reshape(len(column), -1)
 
 
 def _nearest(edges: DataFrame) -> DataFrame:
@@ -53,13 +52,15 @@ def _nearest(edges: DataFrame) -> DataFrame:
 
 def _edges(node: list, near: list, distance: list) -> pd.DataFrame:
     join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
-    return pd.DataFrame({"node": join(node, np.int64), "near": join(near, np.int64), "distance": join(distance, np.float32)})
+    return pd.DataFrame({"node": join(node, np.int64), "near": join(near, np.int64), "distance": join(distance, np.float64)})
 
 
 def _squares(x: np.ndarray) -> np.ndarray:
     """Squared distances between all rows, infinite from each to itself."""
+    x = x.astype(np.float64)
+    x -= np.median(x, axis=0)  # small differences far from zero keep their digits
     own = (x * x).sum(axis=1)
-    far = own[:, None] + own[None, :] - 2 * (x @ x.T)
+    far = np.maximum(own[:, None] + own[None, :] - 2 * (x @ x.T), 0)
     np.fill_diagonal(far, np.inf)
     return far
 
@@ -110,7 +111,7 @@ def build_graph(nodes: DataFrame) -> DataFrame:
         back = back.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LINKS).drop("place")
         around = forward.unionByName(back).select("centre", "node").distinct().join(nodes, "node")
         # Only a link shorter than a vertex's longest is worth offering.
-        farthest = graph.groupBy("node").agg(F.when(F.count(F.lit(1)) == LINKS, F.max("distance")).otherwise(float("inf")).cast("float").alias("farthest"))
+        farthest = graph.groupBy("node").agg(F.when(F.count(F.lit(1)) == LINKS, F.max("distance")).otherwise(float("inf")).alias("farthest"))
         around = around.join(farthest, "node")
         around = around.withColumn("group", F.pmod(F.xxhash64("centre"), F.lit(groups)))
         offered = around.groupBy("group").applyInPandas(_introduce, EDGES)
@@ -134,12 +135,10 @@ def nearest_vectors(queries: DataFrame, items: DataFrame, k: int = 10) -> DataFr
     Both tables have ``id`` (bigint) and ``vec`` (array of float, all of one
     length, without nulls). An item with the query's id is never its result.
     """
-    spark = items.sparkSession
-    largest = items.agg(F.max(F.array_max(F.transform("vec", F.abs)))).first()[0] or 1.0
 
     @F.pandas_udf("binary")
     def code(vecs: pd.Series) -> pd.Series:
-        return pd.Series([np.rint(np.asarray(v, dtype=np.float64) * (127 / largest)).astype(np.int8).tobytes() for v in vecs])
+        return pd.Series([np.asarray(v, dtype=np.float32).tobytes() for v in vecs])
 
     stored = distinct_vectors(items, k + 1).select(F.element_at("ids", 1).alias("node"), "ids", "vec", code("vec").alias("code"))
     stored = _stored(stored, "vertices")
@@ -154,9 +153,9 @@ def nearest_vectors(queries: DataFrame, items: DataFrame, k: int = 10) -> DataFr
     starts = [r[0] for r in entries.collect()]
     begin = own.withColumn("node", F.explode(F.array_compact(F.array_append(F.array(*[F.lit(s) for s in starts]).cast("array<bigint>"), F.col("node"))))).distinct()
 
-    @F.pandas_udf("float")
+    @F.pandas_udf("double")
     def apart(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(((_codes(a) - _codes(b)) ** 2).sum(axis=1) if len(a) else np.zeros(0, np.float32))
+        return pd.Series(((_codes(a).astype(np.float64) - _codes(b)) ** 2).sum(axis=1) if len(a) else np.zeros(0))
 
     def measured(pairs: DataFrame) -> DataFrame:
         met = pairs.join(stored.select("node", "code"), "node").join(asked.select("query_id", "asked_code"), "query_id")
@@ -174,7 +173,6 @@ def nearest_vectors(queries: DataFrame, items: DataFrame, k: int = 10) -> DataFr
         state = _stored(kept.drop("place"), "walk")
         if state.where(~F.col("followed")).isEmpty():
             break
-    # The walk's distances are rounded; those of all it remembers are measured exactly.
     rows = state.select("query_id", "node").join(stored.select("node", "ids", "vec"), "node").join(asked, "query_id")
     rows = rows.select("query_id", euclidean("asked", "vec").alias("score"), F.explode("ids").alias("vec_id")).where("vec_id <> query_id")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")

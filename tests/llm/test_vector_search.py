@@ -42,3 +42,18 @@ def test_graph_search_recall(spark):
     few = items.where("id < 3")
     assert neighbour_graph.nearest_vectors(few.where("id = 0"), few).count() == 2
     assert neighbour_graph.nearest_vectors(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_graph_search_with_an_outlier_and_a_tight_group(spark):
+    rng = np.random.default_rng(4)
+    vecs = rng.standard_normal((1500, 8)).astype(np.float32)
+    vecs[600:1200] = vecs[600] + rng.standard_normal((600, 8)) * 1e-3
+    vecs[1499] *= 10_000
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id bigint, vec array<float>")
+    rows = neighbour_graph.nearest_vectors(items.where("id % 50 = 0"), items).collect()
+    hits = 0
+    for q in range(0, 1500, 50):
+        far = ((vecs.astype(float) - vecs[q]) ** 2).sum(axis=1)
+        far[q] = np.inf
+        hits += len(set(np.argsort(far)[:10].tolist()) & {r.vec_id for r in rows if r.query_id == q})
+    assert hits / 300 >= 0.9
