@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrutin.llm import bpe, chat, gru, html_text, language_id, mixing, mtree, neighbour_graph, simhash, token_counts
+from scrutin.llm import bpe, chat, conversation_repair, gru, html_text, language_id, lexical_search, mixing, mtree, neighbour_graph, sentence_pieces, simhash, token_counts
 from scrutin.llm.vector_rows import is_finite
 from scrutin.sources.tables import read_table
 
@@ -98,3 +98,37 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     table = read_table(spark, folder, "embeddings").where(is_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0))
     vectors = table.where("vec_id IS NOT NULL").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vec"))
     return neighbour_graph.nearest_vectors(vectors.where("id % 100 = 0"), vectors)
+
+
+def encode_documents_as_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece count, digest of the piece ids and digest of the decoded text of every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    decoded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(docs))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired text of every one of ``conversations``.
+
+    A conversation without turns has no faults and an empty repair.
+    """
+    repairs, repaired = conversation_repair.find_repairs(turns)
+    found = conversations.select("conv_id").distinct().join(repairs, "conv_id", "left")
+    found = found.join(conversation_repair.conversation_digests(repaired), "conv_id", "left")
+    figures = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select(
+        "conv_id",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in figures],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by its terms."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
