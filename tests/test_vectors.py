@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime
+import functools
 import os
 import tempfile
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from scrutin.operators import memory as MEM
+from scrutin.operators import metric_index as MI
 from scrutin.operators import vectors as V
 from scrutin.plans import vectors as P
 from scrutin.sources.tables import read_table
@@ -50,10 +51,13 @@ def test_greedy_rule_keeps_chain_ends(spark):
     assert kept == [1, 3]
 
 
-@pytest.mark.parametrize("direct_limit", [None, 0])
-def test_dedup_and_recall_match_brute_force(spark, mid_dir, monkeypatch, direct_limit):
-    if direct_limit is not None:
-        monkeypatch.setattr(V, "DIRECT_PAIR_LIMIT", direct_limit)  # force the cell-pruned search
+def _small_blocks(monkeypatch):
+    """Blocks and pages so small that every search runs over many of them."""
+    for name, size in {"ITEM_BLOCK": 13, "QUERY_BLOCK": 29, "PAGE": 5, "TOGETHER": 7}.items():
+        monkeypatch.setattr(MI, name, size)
+
+
+def test_dedup_and_recall_match_brute_force(spark, mid_dir):
     ex = read_table(spark, mid_dir, "exchanges")
     admitted = MEM.admit_memories(ex).select("exchange_id", "ts", "probe_vec", "stored_vec", "question", "reponse").collect()
     want = _greedy_py([r.asDict() for r in admitted])
@@ -90,12 +94,65 @@ def test_approximate_search_recall(spark, mid_dir):
         assert abs(r.distance - _d(vecs[r.exchange_id], emb[r.passage_id])) <= 1e-6 * max(1.0, r.distance)
 
 
-def test_block_join_is_independent_of_block_size(spark, small_dir):
-    q = P._queries(spark, small_dir)
-    it = P._items(spark, small_dir)
-    a = {(r.qid, r.rank, r.iid) for r in V.exact_knn(q, it, 4).collect()}
-    b = {(r.qid, r.rank, r.iid) for r in V.rank_pairs(V.block_join(q, it, k=4, query_block=7, item_block=13), 4).collect()}
-    assert a == b
+def test_searches_are_independent_of_block_size(spark, small_dir, monkeypatch):
+    q, it, ex = P._queries(spark, small_dir), P._items(spark, small_dir), read_table(spark, small_dir, "exchanges")
+    found = lambda: {(r.qid, r.rank, r.iid) for r in V.exact_knn(q, it, 4).collect()}
+    kept = lambda: {r.exchange_id for r in MEM.kept_memories(ex).collect()}
+    recalled = lambda: {(r.exchange_id, *r.recalled_ids) for r in MEM.recall_memories(ex).collect()}
+    whole = found(), kept(), recalled()
+    _small_blocks(monkeypatch)
+    assert (found(), kept(), recalled()) == whole
+
+
+def _clustered(n, seed, width=8):
+    """Made-up vectors in tight groups of about forty; more vectors mean more groups."""
+    draw = np.random.default_rng(seed)
+    centres = np.random.default_rng(1).normal(size=(n // 40, width))
+    return centres[draw.integers(0, len(centres), n)] + draw.normal(size=(n, width)) * 0.01
+
+
+def test_share_of_compared_pairs_falls_as_data_grows():
+    shares = []
+    for n in (2_000, 8_000, 32_000):
+        items, queries = _clustered(n, 2), _clustered(n, 3)[:200]
+        centres = items[: int(np.sqrt(n) / 4)]
+        own = MI.squares(items, centres)
+        cell, far = own.argmin(axis=1), np.sqrt(own.min(axis=1))
+        radius = np.array([far[cell == c].max() for c in range(len(centres))])
+        flags, _ = MI.cells_in_reach(queries, MI.Cells(centres, radius, np.ones(len(centres))), 0.05, None)
+        met = np.bincount(cell, minlength=len(centres))
+        near = MI.squares(queries, items) < 0.05
+        assert not (near & ~flags[:, cell]).any()  # nothing near lies in a cell left out
+        shares.append((flags * met).sum() / (len(queries) * n))
+    assert shares[0] > 1.5 * shares[1] > 2 * shares[2]
+
+
+def test_copies_by_the_thousand(spark, monkeypatch):
+    # Made-up exchanges: 3,000 times the same question, near copies of it and one other question.
+    answer = "Une réponse assez longue pour être retenue en mémoire."
+    start = datetime.datetime(2025, 10, 1)
+    vec = lambda i: [1.0, 0.0] if i % 2 else [1.0, 0.0001 * (i % 50)]
+    rows = [(i, start + datetime.timedelta(seconds=i), 1, "SQL", "q", answer, vec(i), vec(i)) for i in range(1, 3001)]
+    rows.append((5000, start + datetime.timedelta(days=1), 1, "SQL", "q2", answer, [0.0, 1.0], [0.0, 1.0]))
+    stored = []
+    search = MI.first_near_items
+    monkeypatch.setattr(MI, "first_near_items", lambda *a: stored.append(search(*a)) or stored[-1])
+    kept = MEM.dedup_memories(spark.createDataFrame(rows, EX_SCHEMA)).orderBy("position").collect()
+    assert [r.exchange_id for r in kept] == [1, 5000]
+    assert len(stored) == 1 and stored[0].count() == 2999  # one row for each copy, no pairs
+
+
+def test_pages_too_late_or_too_far_are_not_read():
+    draw = np.random.default_rng(4)
+    n = 20_000
+    x = {"id": np.arange(n), "o1": np.arange(n), "o2": np.zeros(n, dtype=int), "vec": draw.normal(size=(n, 4))}
+    q = {"id": np.arange(50), "o1": np.full(50, 3000), "o2": np.zeros(50, dtype=int), "vec": draw.normal(size=(50, 4)), "reach": np.full(50, 0.5), "radius": 0.5}
+    ids, far, compared = MI.search_pages(q, x, 2, earlier=True)
+    whole = MI.squares(q["vec"], x["vec"][:3000])
+    best = np.argsort(whole, axis=1, kind="stable")[:, :2]
+    near = np.take_along_axis(whole, best, axis=1) < 0.5
+    assert near.any() and (np.where(near, best, MI.NONE) == ids).all()
+    assert compared < 0.25 * 50 * n
 
 
 def test_embeddings_are_deterministic(spark):
@@ -149,6 +206,32 @@ def test_memory_stream_equals_batch_across_restart(spark, small_dir):
     assert sizes == {len(want)}
 
 
+def test_stream_reads_only_places_near_its_questions(spark, monkeypatch):
+    # Made-up questions about eight topics; each batch asks about some, the last one late.
+    answer = "Une réponse assez longue pour être retenue en mémoire."
+    start, draw = datetime.datetime(2025, 10, 1), np.random.default_rng(6)
+
+    def asked(first_id, minute, topics):
+        rows = []
+        for i in range(60):
+            vec = np.eye(8)[topics[i % len(topics)]] * 3 + draw.normal(size=8) * 0.15
+            rows.append((first_id + i, start + datetime.timedelta(minutes=minute + i), 1, "SQL", f"q{first_id + i}", answer, vec.tolist(), vec.tolist()))
+        return spark.createDataFrame(rows, EX_SCHEMA)
+
+    batches = [asked(0, 0, range(8)), asked(100, 100, range(4)), asked(200, 200, [7]), asked(300, 30, [1, 2])]
+    monkeypatch.setattr(MI, "CELL_SHARE", 3)  # small batches get cells enough to tell topics apart
+    read, reader = [], MS._read_places
+    monkeypatch.setattr(MS, "_read_places", lambda spark, store, batch_id, places: read.append((batch_id, places)) or reader(spark, store, batch_id, places))
+    store = os.path.join(tempfile.mkdtemp(prefix="memindex-"), "store")
+    for i, batch in enumerate(batches):
+        MS.process_batch(batch, i, store)
+        everything = functools.reduce(lambda a, b: a.unionByName(b), batches[: i + 1])
+        assert {r.exchange_id for r in MS.read_store(spark, store).collect()} == {r.exchange_id for r in MEM.dedup_memories(everything).collect()}
+    known = spark.read.parquet(f"{store}/cells").filter("batch < 2").count()
+    third = [places for batch_id, places in read if batch_id == 2]
+    assert third and all(0 < len(places) < known for places in third)
+
+
 def test_blocked_stream_emits_each_question_once(spark, odd_dir):
     from scrutin.plans import streams
     from scrutin.operators import routing as RT
@@ -162,10 +245,17 @@ def test_blocked_stream_emits_each_question_once(spark, odd_dir):
     assert {r.question_id: r.matched_term for r in rows} == want
 
 
-def test_exact_search_breaks_ties_by_smallest_id(spark):
+def test_exact_search_breaks_ties_by_smallest_id(spark, monkeypatch):
     # Thirty identical items: the four smallest ids must win, whatever the blocks.
     items = spark.createDataFrame([(i, [0.5, 0.5]) for i in range(100, 130)] + [(7, [3.0, 3.0])], "iid bigint, vec array<float>")
     q = spark.createDataFrame([(1, [0.0, 0.0])], "qid bigint, vec array<float>")
     assert [r.iid for r in V.exact_knn(q, items, 4).orderBy("rank").collect()] == [100, 101, 102, 103]
-    blocked = V.rank_pairs(V.block_join(q, items, k=4, item_block=7), 4).orderBy("rank").collect()
-    assert [r.iid for r in blocked] == [100, 101, 102, 103]
+    _small_blocks(monkeypatch)
+    assert [r.iid for r in V.exact_knn(q, items, 4).orderBy("rank").collect()] == [100, 101, 102, 103]
+
+
+def test_searches_without_rows(spark):
+    none = spark.createDataFrame([], "qid bigint, iid bigint, vec array<float>")
+    some = spark.createDataFrame([(1, 1, [0.0])], "qid bigint, iid bigint, vec array<float>")
+    assert V.exact_knn(some, none.select("iid", "vec"), 2).count() == V.exact_knn(none, some.select("iid", "vec"), 2).count() == 0
+    assert MEM.dedup_memories(spark.createDataFrame([], EX_SCHEMA)).count() == 0
