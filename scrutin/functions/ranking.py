@@ -9,6 +9,7 @@ partition counts (one row per partition and key it touches):
 
 * :func:`global_rank` - position of each row in a total order;
 * :func:`rank_within` - position of each row within its key;
+* :func:`running_count` - rows of a kind up to each row of its key;
 * :func:`previous_rows` - values of the n previous rows of the same key,
   found by equi-joins on (key, rank - i), so each row meets exactly n others.
 
@@ -75,6 +76,23 @@ def rank_within(df: DataFrame, key_cols: list[str], order_cols: list[Column | st
     )
 
 
+def running_count(df: DataFrame, key_cols: list[str], order_cols: list[Column | str], counted: Column, out: str, block: int = 10_000) -> DataFrame:
+    """Add ``out``: how many rows of the same key, up to and with this one, are ``counted``.
+
+    Rows are counted within blocks of bounded size, and the blocks of a key,
+    far fewer than its rows, among themselves.
+    """
+    ranked = rank_within(df.withColumn("_one", counted.cast("bigint")), key_cols, order_cols, "_rn")
+    ranked = ranked.withColumn("_block", F.floor(F.col("_rn") / block))
+    totals = ranked.groupBy(*key_cols, "_block").agg(F.sum("_one").alias("_total"))
+    earlier = Window.partitionBy(*key_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*[F.col(k).alias(f"_k_{k}") for k in key_cols], F.col("_block").alias("_b"), F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(*key_cols, "_block").orderBy("_rn")
+    cond = [F.col("_block") == F.col("_b")] + [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in key_cols]
+    found = ranked.join(totals, cond).withColumn(out, F.col("_before") + F.sum("_one").over(inside))
+    return found.select(*df.columns, out)
+
+
 def previous_rows(
     df: DataFrame, key_cols: list[str], order_cols: list[Column | str], value: Column | str, n: int, out: str = "previous"
 ) -> DataFrame:

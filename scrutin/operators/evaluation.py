@@ -11,7 +11,7 @@ or more counts as correct.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrutin.functions.columns import WS_CLASS, strip_spaces
@@ -364,6 +364,28 @@ def evaluation_report(scored: DataFrame, impossible: int = 20) -> DataFrame:
     return per.withColumn("accuracy", accuracy).withColumn("adjusted_accuracy", adjusted)
 
 
+def compare_runs(scored: DataFrame) -> DataFrame:
+    """Mean scores of every question in each run and in the run before it, and whether they got worse or better.
+
+    ``scored`` has the items of all runs with their score. Runs follow each
+    other by name. Skipped and failed items and items without a question don't
+    count; a question appears if both runs have an item that does.
+    """
+    # One row per run.
+    runs = scored.select("run").distinct().withColumn("previous_run", F.lag("run").over(Window.orderBy("run")))
+    counted = distinct_items(scored).filter(~is_skipped(F.col("expected")) & F.col("error").isNull() & F.col("question").isNotNull())
+    # Decimals add up to the same mean in any order.
+    mean = F.avg(F.col("score").cast("decimal(12,8)")).cast("double")
+    per = counted.groupBy("run", "question").agg(F.count(F.lit(1)).alias("items"), mean.alias("score"))
+    before = per.select(F.col("run").alias("previous_run"), "question", F.col("items").alias("items_before"), F.col("score").alias("score_before"))
+    both = per.join(runs, "run").join(before, ["previous_run", "question"])
+    passed, passes = F.col("score_before") >= PASS_MARK, F.col("score") >= PASS_MARK
+    change = F.when(passed & ~passes, "worse").when(~passed & passes, "better").otherwise("same")
+    return both.select(
+        "run", "question", "previous_run", "items_before", F.col("items").alias("items_after"), "score_before", F.col("score").alias("score_after"), change.alias("change")
+    )
+
+
 def distinct_items(items: DataFrame) -> DataFrame:
     """One row per item (repeated rows of an item are copies)."""
     return items.dropDuplicates(["item_id"])

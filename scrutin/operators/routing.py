@@ -224,10 +224,36 @@ def _lcs_column(a: Column, b: Column) -> Column:
     return lcs(a, b)
 
 
-def _bigram_counts(df: DataFrame, col: str) -> DataFrame:
-    """(col, bigram, count) for every string of ``col``."""
-    grams = F.transform(F.sequence(F.lit(1), F.length(col) - 1), lambda i: F.substring(F.col(col), i, 2))
-    return df.select(col, F.explode(grams).alias("g")).groupBy(col, "g").agg(F.count(F.lit(1)).alias(f"n_{col}"))
+# Pairs that may meet in one task through one letter pair or length.
+MEETING_PAIRS = 4_000_000
+
+
+def _letter_pairs(df: DataFrame, col: str) -> DataFrame:
+    """(col, g) for every letter pair of ``col``; a repeated one counts as ``ab1``, ``ab2``, ..."""
+    pairs = F.transform(F.sequence(F.lit(1), F.length(col) - 1), lambda i: F.substring(F.col(col), i, 2))
+    seen = lambda g, i: F.size(F.filter(F.slice(F.col("_g"), F.lit(1), i + 1), lambda o: o == g))
+    numbered = F.transform("_g", lambda g, i: F.concat(g, seen(g, i).cast("string")))
+    return df.withColumn("_g", pairs).select(*df.columns, F.explode(numbered).alias("g"))
+
+
+def _rarest(df: DataFrame, col: str, weight: DataFrame, shared: Column) -> DataFrame:
+    """The rarest letter pairs of ``col``: all but as many as ``shared`` less one.
+
+    Strings with ``shared`` letter pairs in common have one among these.
+    """
+    grams = _letter_pairs(df.withColumn("_need", shared), col).join(weight, "g")
+    ranked = F.array_sort(F.collect_list(F.struct("n", "g")))
+    first = grams.groupBy(col, "_need").agg(ranked.alias("_r"))
+    return first.select(col, F.explode(F.slice("_r", F.lit(1), F.greatest(F.size("_r") - F.col("_need") + 1, F.lit(0)))["g"]).alias("g"))
+
+
+def _meet(words: DataFrame, keywords: DataFrame, key: str) -> DataFrame:
+    """Join on ``key``; a key that many words and keywords share is spread over several tasks."""
+    sizes = words.groupBy(key).agg(F.count(F.lit(1)).alias("_nw")).join(keywords.groupBy(key).agg(F.count(F.lit(1)).alias("_nk")), key)
+    sizes = sizes.select(key, F.ceil(F.col("_nw") * F.col("_nk") / MEETING_PAIRS).cast("int").alias("_parts"))
+    some = words.join(sizes, key).withColumn("_part", F.pmod(F.xxhash64("w"), F.col("_parts")).cast("int")).drop("_parts")
+    every = keywords.join(sizes, key).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+    return some.join(every, [key, "_part"])
 
 
 def best_keyword_per_word(words: DataFrame, keywords: DataFrame, cutoff: float = 75.0) -> DataFrame:
@@ -235,35 +261,33 @@ def best_keyword_per_word(words: DataFrame, keywords: DataFrame, cutoff: float =
 
     similarity = 200 * LCS / (len w + len k). A pair reaching the cutoff has
     LCS >= L = ceil(cutoff * (lw + lk) / 200), hence at least 3L - lw - lk - 1
-    bigram occurrences in common (each of the lw + lk - 2L skipped characters
+    letter pairs in common (each of the lw + lk - 2L skipped characters
     breaks at most one run of the common subsequence), a length ratio of at
     least cutoff / (200 - cutoff), and a Levenshtein distance of at most
-    lw + lk - 2L. Pairs that must share a bigram meet through one; the others,
+    lw + lk - 2L. Strings that must share letter pairs are indexed by their
+    rarest ones only and meet through these; the others,
     short strings at the usual cutoffs, meet by length. Only the survivors get
     the exact LCS.
     """
     ratio = cutoff / (200.0 - cutoff)
     w = words.select("w").distinct().filter(F.length("w") >= 2)
     k = keywords.select(F.col("keyword").alias("k")).distinct().filter(F.length("k") >= 2)
-    need = F.ceil(F.lit(cutoff) * (F.col("lw") + F.col("lk")) / F.lit(200.0))
-    bound = F.lit(3) * need - F.col("lw") - F.col("lk") - F.lit(1)
-    close = F.levenshtein("w", "k") <= F.col("lw") + F.col("lk") - F.lit(2) * need
-    lengths = F.sequence(F.ceil(F.col("lw") * F.lit(ratio)).cast("int"), F.floor(F.col("lw") / F.lit(ratio)).cast("int"))
-    by_length = w.withColumn("lw", F.length("w")).withColumn("lk", F.explode(lengths)).filter(bound < 1)
-    by_length = by_length.join(k.withColumn("lk", F.length("k")), "lk").filter(close)
-    shared = (
-        _bigram_counts(w, "w")
-        .join(_bigram_counts(k, "k"), "g")
-        .groupBy("w", "k")
-        .agg(F.sum(F.least("n_w", "n_k")).alias("common"))
-        .withColumn("lw", F.length("w"))
-        .withColumn("lk", F.length("k"))
-    )
-    by_bigram = shared.filter(
-        (bound >= 1) & (F.col("common") >= bound) & (F.least("lw", "lk") >= F.greatest("lw", "lk") * F.lit(ratio)) & close
-    )
-    columns = ["w", "k", "lw", "lk"]
-    return _best_by_lcs(by_length.select(*columns).unionByName(by_bigram.select(*columns)), cutoff)
+    shared = lambda a, b: F.lit(3) * F.ceil(F.lit(cutoff) * (a + b) / F.lit(200.0)) - a - b - F.lit(1)
+    partners = lambda n: F.sequence(F.ceil(n * F.lit(ratio)).cast("int"), F.floor(n / F.lit(ratio)).cast("int"))
+    lw, lk = F.length("w"), F.length("k")
+    near = F.levenshtein("w", "k") <= lw + lk - F.lit(2) * F.ceil(F.lit(cutoff) * (lw + lk) / F.lit(200.0))
+
+    apart = w.withColumn("lk", F.explode(partners(lw))).filter(shared(lw, F.col("lk")) < 1)
+    by_length = _meet(apart, k.withColumn("lk", lk), "lk")
+
+    # The fewest letter pairs that a string shares with any partner it must share some with.
+    fewest = lambda n: F.array_min(F.filter(F.transform(partners(n), lambda m: shared(n, m)), lambda c: c >= 1))
+    rarity = _letter_pairs(w, "w").select("g").unionByName(_letter_pairs(k, "k").select("g")).groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    indexed = lambda df, col: _rarest(df.filter(fewest(F.length(col)).isNotNull()), col, rarity, fewest(F.length(col)))
+    by_pair = _meet(indexed(w, "w"), indexed(k, "k"), "g")
+
+    met = by_length.select("w", "k").unionByName(by_pair.select("w", "k")).filter((F.least(lw, lk) >= F.greatest(lw, lk) * F.lit(ratio)) & near)
+    return _best_by_lcs(met.distinct().withColumns({"lw": lw, "lk": lk}), cutoff)
 
 
 def _best_by_lcs(pairs: DataFrame, cutoff: float) -> DataFrame:

@@ -38,6 +38,12 @@ def evaluation_report(spark: SparkSession, folder: str, impossible: int = 20) ->
     return EV.evaluation_report(EV.score_answers(_items(spark, folder), words), impossible)
 
 
+def compare_evaluation_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions of every run beside their results in the run before."""
+    words = word_lists(read_table(spark, folder, "word_rules"))
+    return EV.compare_runs(EV.score_answers(_items(spark, folder), words))
+
+
 def evaluation_run(spark: SparkSession, folder: str, output: str | None = None, impossible: int = 20) -> DataFrame:
     """Score every run, write per-item scores (with latency and guardrail scores) and the run report.
 

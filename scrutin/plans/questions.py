@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scrutin.operators import routing as RT
 from scrutin.operators import text as TX
 from scrutin.operators.model import build_constituencies
+from scrutin.operators.result_questions import answer_result_questions as answer_questions
 from scrutin.sources.rules import rule_map, word_list, word_lists
 from scrutin.sources.tables import read_table
 
@@ -48,6 +49,11 @@ def expand_aliases(spark: SparkSession, folder: str) -> DataFrame:
     return RT.expand_aliases(_log(spark, folder), _aliases(spark, folder))
 
 
+def answer_result_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Leading candidates of the places that each logged question names, or the candidate it names there."""
+    return answer_questions(expand_aliases(spark, folder), read_table(spark, folder, "results_flat"))
+
+
 def detect_locations(spark: SparkSession, folder: str) -> DataFrame:
     words = _words(spark, folder)
     return RT.detect_locations(

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scrutin.operators import evaluation as EV
+from scrutin.sources.tables import read_table
 
 ITEMS = "run string, item_id bigint, question string, expected string, response string, intent string, latency_ms double, error string"
 WORDS = {"clarify": ["preciser", "quelle circonscription"], "refusal": ["je ne peux pas"], "margin_word": ["ecart"]}
@@ -82,3 +83,31 @@ def test_normalisation_laws(spark, texts):
     for r in rows:
         assert r.a == r.b
         assert not any(ch.isspace() for ch in r.a)
+
+
+def test_runs_compared_with_the_run_before(spark):
+    # Made-up items: run, item, question, expected answer, error, score.
+    rows = [
+        ("a", 1, "q1", "x", None, 1.0), ("a", 2, "q1", "x", None, 0.6), ("a", 3, "q2", "x", None, 0.5), ("a", 4, "q3", "x", None, 0.8),
+        ("b", 5, "q1", "x", None, 0.5), ("b", 6, "q2", "x", None, 0.8), ("b", 7, "q3", "x", "timeout", None), ("b", 8, None, "x", None, 1.0),
+        ("B", 9, "q1", " nan", None, 1.0),
+        ("c", 10, "q1", "x", None, 0.0), ("c", 11, "q3", "x", None, 1.0),
+    ]
+    scored = spark.createDataFrame(rows, "run string, item_id bigint, question string, expected string, error string, score double")
+    want = {
+        ("b", "q1", "a", 2, 1, 0.8, 0.5, "worse"),
+        ("b", "q2", "a", 1, 1, 0.5, 0.8, "better"),
+        ("c", "q1", "b", 1, 1, 0.5, 0.0, "same"),
+    }
+    for df in (scored, scored.orderBy("score"), scored.repartition(5).unionByName(scored)):
+        assert set(map(tuple, EV.compare_runs(df).collect())) == want
+
+
+def test_comparison_covers_all_neighbouring_runs(spark, small_dir):
+    from scrutin.plans import evaluation
+
+    rows = evaluation.compare_evaluation_runs(spark, small_dir).collect()
+    items = evaluation.score_answers(spark, small_dir).toPandas()
+    runs = sorted(read_table(spark, small_dir, "eval_items").toPandas()["run"].unique())
+    assert rows and all(r.previous_run == runs[runs.index(r.run) - 1] for r in rows)
+    assert all(r.items_after <= ((items["run"] == r.run) & (items["question"] == r.question)).sum() for r in rows)
