@@ -19,6 +19,7 @@ import functools
 import heapq
 import math
 import os
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -89,9 +90,9 @@ class Segmenter:
         for byte, i in enumerate(pieces.byte_ids):
             content[i] = opening[i] = bytes([byte])
         self.content = pa.array(content + opening, type=pa.large_binary())
-        self.memo: dict[str, np.ndarray] = {}
+        self.memo: dict[str, bytes] = {}
 
-    def segment(self, chunk: str) -> np.ndarray:
+    def segment(self, chunk: str) -> list[int]:
         """Ids of one chunk: neighbours whose joined text is the best-scored piece merge first, leftmost on ties."""
         parts = self._merge_short(chunk) if len(chunk) <= SHORT_CHUNK else self._merge_long(chunk)
         out: list[int] = []
@@ -100,7 +101,7 @@ class Segmenter:
                 out.append(found)
             else:
                 out += [self.pieces.byte_ids[b] for b in p.encode()]
-        return np.array(out, dtype=np.int32)
+        return out
 
     def _merge_short(self, chunk: str) -> list[str]:
         parts, find = list(chunk), self.cost.get
@@ -147,7 +148,7 @@ class Segmenter:
         if make_room(self.memo, len(new), MEMO_CHUNKS):
             new = chunks
         for c in new:
-            self.memo[c] = self.segment(c)
+            self.memo[c] = struct.pack(f"{len(ids := self.segment(c))}i", *ids)
         return rows_array([self.memo[c] for c in chunks])
 
     def encode(self, texts: pa.Array, end: bool) -> pa.Array:
@@ -195,11 +196,11 @@ def offsets_of(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
 
 
-def rows_array(rows: list[np.ndarray]) -> pa.ListArray:
-    """Rows of ids as an Arrow list array."""
+def rows_array(rows: list[bytes]) -> pa.ListArray:
+    """Rows of packed ids as an Arrow list array."""
     offsets = np.zeros(len(rows) + 1, dtype=np.int32)
-    np.cumsum([len(r) for r in rows], out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows) if rows else [], type=pa.int32()))
+    np.cumsum([len(r) // 4 for r in rows], out=offsets[1:])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
 
 
 def repaired(raw: bytes) -> str:
