@@ -627,17 +627,16 @@ def _fmt_number(c: Column) -> Column:
     return F.regexp_replace(F.format_number(c.cast("bigint"), 0), ",", " ")
 
 
-def _fmt_pct(c: Column) -> Column:
-    return F.regexp_replace(F.format_number(c, 2), ",", " ").substr(F.lit(1), F.lit(100))
+# Winners that the sentence about a place name lists; it counts the others.
+LISTED_WINNERS = 20
 
 
 def result_sentences(flat: DataFrame) -> DataFrame:
     """One French answer sentence per candidate row, and one per place name with several winners.
 
     Row sentences state votes, share, constituency, region, status and
-    turnout. Place sentences list a shared constituency name's winners,
-    ordered by votes; their size is bounded by the number of codes sharing
-    that name.
+    turnout. Place sentences list a shared constituency name's winners with
+    most votes, up to ``LISTED_WINNERS``, and say how many more there are.
     """
     j = results_with_constituency(flat)
     status = F.when(is_oui(), F.lit("élu(e)")).otherwise(F.lit("non élu(e)"))
@@ -670,17 +669,20 @@ def result_sentences(flat: DataFrame) -> DataFrame:
         row_text.alias("sentence"),
     )
     winners = j.filter(is_oui() & F.col("nom_circ").isNotNull())
-    multi = (
+    shared = (
         winners.groupBy("nom_circ")
         .agg(
             F.count_distinct("code_circ").alias("n_codes"),
+            F.greatest(F.count(F.lit(1)) - LISTED_WINNERS, F.lit(0)).alias("n_more"),
             F.when(F.count_distinct("nom_region") == 1, F.max("nom_region")).alias("nom_region"),
-            F.sort_array(
-                F.collect_list(F.struct((-F.col("voix_obtenues")).alias("v"), F.col("nom_candidat").alias("n"), party.alias("p"), F.col("voix_obtenues").alias("x"), F.coalesce("nom_region", F.lit("région inconnue")).alias("r")))
-            ).alias("ws"),
         )
         .filter(F.col("n_codes") > 1)
     )
+    winner = F.struct((-F.col("voix_obtenues")).alias("v"), F.col("nom_candidat").alias("n"), party.alias("p"), F.col("voix_obtenues").alias("x"), F.coalesce("nom_region", F.lit("région inconnue")).alias("r"))
+    first = winners.select("nom_circ", winner.alias("w")).withColumn("_n", F.row_number().over(Window.partitionBy("nom_circ").orderBy("w")))
+    first = first.filter(F.col("_n") <= LISTED_WINNERS).groupBy("nom_circ").agg(F.sort_array(F.collect_list("w")).alias("ws"))
+    multi = shared.join(first, "nom_circ")
+    more = F.when(F.col("n_more") > 0, F.concat(F.lit(" et "), F.col("n_more").cast("string"), F.lit(" autre(s)"))).otherwise(F.lit(""))
     listing = F.array_join(
         F.transform("ws", lambda s: F.concat(s["n"], F.lit(" ("), s["p"], F.lit(", "), s["r"], F.lit(", "), _fmt_number(s["x"]), F.lit(" voix)"))),
         ", ",
@@ -690,7 +692,7 @@ def result_sentences(flat: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("code_circ"),
         "nom_circ",
         "nom_region",
-        F.concat(F.lit("À "), F.col("nom_circ"), F.lit(", "), F.col("n_codes").cast("string"), F.lit(" circonscriptions portent ce nom ; élus : "), listing, F.lit(".")).alias("sentence"),
+        F.concat(F.lit("À "), F.col("nom_circ"), F.lit(", "), F.col("n_codes").cast("string"), F.lit(" circonscriptions portent ce nom ; élus : "), listing, more, F.lit(".")).alias("sentence"),
     )
     return rows.unionByName(places)
 

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from scrutin.session import scratch_path
 from scrutin.sources.rules import word_list
 from scrutin.sources.tables import read_table, table_path
+from scrutin.sources.vector_store import read_vector_store, stored_folders, write_vector_store
 from scrutin.streaming import blocked_stream as BS
 from scrutin.streaming import memory_stream as MS
+from scrutin.streaming.passage_stream import extend_index
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -52,3 +54,15 @@ def stream_blocked_questions(spark: SparkSession, folder: str, location: str | N
     q = BS.watch_blocked(table_stream(spark, folder, "question_log"), f"{location}/out", f"{location}/checkpoint", terms)
     q.awaitTermination()
     return BS.flagged_questions(spark, f"{location}/out")
+
+
+def extend_passage_index(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Start a search index from the stored passages, add the results that arrive, and read it back.
+
+    An index that ``location`` holds already is added to.
+    """
+    location = location or scratch_path(spark, "growing-index")
+    if stored_folders(spark, f"{location}/index") is None:
+        write_vector_store(read_table(spark, folder, "passages"), f"{location}/index")
+    extend_index(table_stream(spark, folder, "results_flat"), f"{location}/index", f"{location}/checkpoint").awaitTermination()
+    return read_vector_store(spark, f"{location}/index")

@@ -44,21 +44,6 @@ def build_session(master: str | None = None, app_name: str = "scrutin", conf: di
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
-
-    Falls back to the directory already set on the SparkContext. Raises when
-    neither is set: jobs that cut lineage must write to storage every executor
-    can reach, never to a machine-local temporary folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root.rstrip("/")
-
-
 def output_root(spark: SparkSession) -> str:
     """Where jobs without an explicit output location write their tables.
 

@@ -180,3 +180,38 @@ def test_openers_name_the_latest_unnamed_record_like_brackets(spark):
     )
     names = {(r.code_circ, r.row_idx): r.nom_circ for r in R.backfill_names(records, openers).collect()}
     assert names == {(7, 1): "SECOND", (7, 2): "FIRST", (7, 9): "KEPT", (8, 3): ""}
+
+
+def test_corrections_drop_then_override(spark):
+    from scrutin.operators.report_cells import TOTAL_NAMES, apply_corrections
+
+    # Made-up records: report, code, polling stations (one of the totals), candidate.
+    kinds = ", ".join(f"{n} {'double' if n in ('taux_participation', 'blancs_pct') else 'bigint'}" for n in TOTAL_NAMES)
+    record = lambda doc, code, stations, who: (doc, code, who, *[stations if n == "nb_bv" else 1.0 if n in ("taux_participation", "blancs_pct") else 1 for n in TOTAL_NAMES])
+    fix = lambda doc, code, action, stations, value: (doc, code, action, *[stations if n == "nb_bv" else None if value is None else float(value) if n in ("taux_participation", "blancs_pct") else value for n in TOTAL_NAMES])
+    records = [record("a", 1, 10, "x"), record("a", 1, 20, "y"), record("a", 2, 10, "z"), record("b", 1, 10, "w"), record("a", 3, None, "v")]
+    fixes = [fix("a", 1, "drop", 10, None), fix("a", 1, "override", 33, 7), fix("b", 9, "override", 1, 1), fix("a", 2, "drop", 11, None)]
+    out = apply_corrections(
+        spark.createDataFrame(records, f"doc_id string, code_circ bigint, nom_candidat string, {kinds}"),
+        spark.createDataFrame(fixes, f"doc_id string, code_circ bigint, action string, {kinds}"),
+    )
+    got = {r.nom_candidat: (r.nb_bv, r.votants, r.taux_participation) for r in out.collect()}
+    assert got == {"y": (33, 7, 7.0), "z": (10, 1, 1.0), "w": (10, 1, 1.0), "v": (None, 1, 1.0)}
+
+
+def test_sentences_of_a_shared_place_name(spark, monkeypatch):
+    from scrutin.operators import analytics
+
+    # Made-up results: one constituency name with three codes, and one of its own.
+    monkeypatch.setattr(analytics, "LISTED_WINNERS", 2)
+    schema = (
+        "region string, code_circ bigint, nom_circ string, nb_bv bigint, inscrits bigint, votants bigint, suf_exprimes bigint, taux_participation double, "
+        "parti string, nom_candidat string, voix_obtenues bigint, pourcentage double, est_elu string, page_source bigint"
+    )
+    row = lambda code, place, who, votes, won: ("NORD", code, place, 1, 100, 50, 50, 50.0, "P", who, votes, 12.5, won, 1)
+    flat = [row(1, "ZORBO", "AKA", 10, "OUI"), row(2, "ZORBO", "BLE", 30, "OUI"), row(3, "ZORBO", "CHO", 20, "OUI"), row(3, "ZORBO", "DA", 5, "NON"), row(4, "ALVO", "EBA", 9, "OUI")]
+    rows = analytics.result_sentences(spark.createDataFrame(flat, schema)).collect()
+    assert sum(r.kind == "row" for r in rows) == 5
+    (place,) = [r.sentence for r in rows if r.kind == "place"]
+    assert place == "À ZORBO, 3 circonscriptions portent ce nom ; élus : BLE (P, NORD, 30 voix), CHO (P, NORD, 20 voix) et 1 autre(s)."
+    assert "AKA (P) a obtenu 10 voix (12,50 %) dans la circonscription ZORBO (région NORD) et est élu(e) ; participation : 50,00 %." in {r.sentence for r in rows}
