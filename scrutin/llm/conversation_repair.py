@@ -69,7 +69,6 @@ def join_spans(left: Cell, right: Cell) -> Cell:
 INSERTED: Cell = {EMPTY: (0, ""), "uu": (INSERT, "I"), "aa": (INSERT, "J"), "ua": (2 * INSERT, "IJ"), "au": (2 * INSERT, "JI")}
 
 
-@functools.lru_cache(maxsize=None)
 def turn_cell(role: str, state: str) -> Cell:
     """The cell of one turn: its role's initial (``o``: no known role) and ``.`` sound, ``t`` truncated or ``x`` to delete."""
     own: Cell = {EMPTY: (DELETE, "D")}
@@ -81,7 +80,6 @@ def turn_cell(role: str, state: str) -> Cell:
     return join_spans(join_spans(INSERTED, own), INSERTED)
 
 
-@functools.lru_cache(maxsize=50_000)
 def parse(turns: str) -> Cell:
     """The cell of a stretch of turns, given as two letters each."""
     spans = [turn_cell(turns[i], turns[i + 1]) for i in range(0, len(turns), 2)]
@@ -105,9 +103,11 @@ REPAIR = "struct<illegal:bigint,cost:bigint,edits:array<string>>"
 def parse_blocks(turns: pd.Series) -> pd.DataFrame:
     """Cell of each block, with its outer roles and the illegal steps inside."""
     rows = []
+    # Many conversations have the same faults in the same places.
+    known = functools.lru_cache(maxsize=10_000)(parse)
     for t in turns:
         roles = t[::2]
-        cells = [{"symbol": s, "cost": c, "edits": e} for s, (c, e) in parse(t).items()]
+        cells = [{"symbol": s, "cost": c, "edits": e} for s, (c, e) in known(t).items()]
         rows.append((roles[0] + roles[-1], illegal_steps(roles), cells))
     return pd.DataFrame(rows, columns=["roles", "illegal", "cells"])
 
