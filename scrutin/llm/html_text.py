@@ -1,8 +1,8 @@
 """Main text of web pages by a graphical model over the page's tree.
 
-Every element is either main text or not. Its tag, its attribute names and its
-share of link text speak for one or the other; a table of parent-child
-potentials says how often the two agree. Sum-product messages passed up the
+Every element is either main text or not. Its tag, its attribute names, the
+length of its text and its share of link text speak for one or the other; a
+table of parent-child potentials says how often the two agree. Sum-product messages passed up the
 tree and down again give each element's probability, exactly, for whole
 batches of pages at once. The weights are learned from labelled pages by
 gradient ascent on the likelihood.
@@ -16,6 +16,7 @@ or one without main text, gives an empty string.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -36,7 +37,13 @@ IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "t
 FOREIGN = {"svg", "math"}
 # Elements that end when another of the listed ones starts, up to the nearest container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Elements that end an open paragraph.
+BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul"}
 CONTAINERS = {"ul", "ol", "dl", "table", "select", "div", "article", "section", "body", "td", "th", "blockquote", "aside", "main"}
+# Text in these counts as running text of the element around them.
+FLOW = INLINE | {"p", "pre"}
+# Lengths of text, in characters, that the model tells apart.
+LENGTHS = [1, 16, 48, 128, 384, 1152, 3456]
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -48,31 +55,38 @@ class Page(HTMLParser):
         self.parent, self.features, self.marks = [-1], [["root"]], [None]
         self.text: list[tuple[int, str]] = []
         self.open = [(0, "root")]
+        # Where each tag is open, and where the elements that aren't inline are.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks = [0]
         self.hidden = 0
         self.feed(html)
         self.close()
 
+    def _last(self, tags: set[str]) -> int:
+        """Place of the innermost open element with one of these tags, 0 if there is none."""
+        return max([self.places[tag][-1] for tag in tags if self.places.get(tag)], default=0)
+
     def _end(self, at: int) -> None:
-        self.hidden -= sum(tag in NOT_TEXT for _, tag in self.open[at:])
+        for _, tag in self.open[at:]:
+            self.places[tag].pop()
+            self.hidden -= tag in NOT_TEXT
+            if tag not in INLINE:
+                self.blocks.pop()
         del self.open[at:]
 
     def _end_head(self) -> None:
-        at = next((i for i, (_, tag) in enumerate(self.open) if tag == "head"), None)
-        if at is not None:
-            self._end(at)
+        if self.places["head"]:
+            self._end(self.places["head"][0])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or (self.open[-1][1] == "head" and tag not in IN_HEAD):
             self._end_head()
         if tag not in INLINE:
             self.text.append((0, " "))
-            closes = ENDS.get(tag, {"p"})
-            for at in range(len(self.open) - 1, 0, -1):
-                if self.open[at][1] in closes:
+            for closes in [{"p"} if tag in BLOCKS else set(), ENDS.get(tag, set())]:
+                at = self._last(closes)
+                if at and at >= self._last(CONTAINERS - ({"td", "th"} if tag == "tr" else set())):
                     self._end(at)
-                    break
-                if self.open[at][1] in CONTAINERS - ({"td", "th"} if tag == "tr" else set()):
-                    break
         if tag in VOID:
             return
         node = len(self.parent)
@@ -80,6 +94,9 @@ class Page(HTMLParser):
         names = [w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in NAME.findall(v)]
         self.features.append(["tag " + tag, *sorted({"name " + w for w in names})])
         self.marks.append(next((v for k, v in attrs if k == "data-main"), None))
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
         self.open.append((node, tag))
         self.hidden += tag in NOT_TEXT
 
@@ -91,12 +108,10 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.text.append((0, " "))
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][1] == tag:
-                self._end(at)
-                break
-            if tag in INLINE and self.open[at][1] not in INLINE:
-                break
+        # An inline element's end tag does not reach past the block it stands in.
+        at = self._last({tag})
+        if at and (tag not in INLINE or at > self.blocks[-1]):
+            self._end(at)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][1] == "head" and data.strip():
@@ -113,29 +128,44 @@ class Forest:
         self.starts = starts
         self.parent = np.array([q + s if q >= 0 else -1 for p, s in zip(pages, starts.tolist()) for q in p.parent])
         depth = np.zeros(len(self.parent), dtype=np.int32)
-        length, linked = np.zeros(len(self.parent)), np.zeros(len(self.parent))
+        length, linked, running = np.zeros(len(self.parent)), np.zeros(len(self.parent)), np.zeros(len(self.parent))
         node, feature = [], []
         for p, start in zip(pages, starts.tolist()):
-            in_link = [False] * len(p.parent)
+            in_link, around = [False] * len(p.parent), list(range(len(p.parent)))
             for i, (up, names) in enumerate(zip(p.parent, p.features)):
+                tag = names[0][4:]
                 if up >= 0:
                     depth[start + i] = depth[start + up] + 1
-                    in_link[i] = in_link[up] or names[0] == "tag a"
-                for name in names:
-                    if name in index:
-                        node.append(start + i)
-                        feature.append(index[name])
+                    in_link[i] = in_link[up] or tag == "a"
+                    if tag in FLOW:
+                        around[i] = around[up]
             for i, t in p.text:
-                if i:
-                    length[start + i] += len(t)
-                    linked[start + i] += len(t) * in_link[i]
-        self.levels = [np.flatnonzero(depth == d) for d in range(1, int(depth.max(initial=0)) + 1)]
+                if i and (size := len(t.strip())):
+                    length[start + i] += size
+                    if in_link[i]:
+                        linked[start + i] += size
+                    else:
+                        running[start + around[i]] += size
+            for i, (names, held) in enumerate(zip(p.features, running[start : start + len(p.parent)].tolist())):
+                known = [name for name in names if name in index]
+                if len(known) < 2:
+                    known.append("plain " + names[0])
+                if held >= LENGTHS[1]:  # a wrapper with text of its own is another thing than one without
+                    known += ["text in " + name for name in known]
+                known = [index[name] for name in known if name in index]
+                node += [start + i] * len(known)
+                feature += known
+        by_depth = np.argsort(depth, kind="stable")
+        self.levels = np.split(by_depth, np.searchsorted(depth[by_depth], np.arange(1, int(depth.max(initial=0)) + 1)))[1:]
         for level in reversed(self.levels):  # text of everything inside
             np.add.at(length, self.parent[level], length[level])
             np.add.at(linked, self.parent[level], linked[level])
         mostly_links = np.flatnonzero(linked > 0.5 * np.maximum(length, 1))
-        self.node = np.concatenate([np.array(node, dtype=np.int64), mostly_links])
-        self.feature = np.concatenate([np.array(feature, dtype=np.int64), np.zeros(len(mostly_links), dtype=np.int64)])
+        most = np.array([a + running[a:b].argmax() for a, b in zip(starts, starts[1:])], dtype=np.int64)
+        every = np.arange(len(self.parent))
+        self.node = np.concatenate([np.array(node, dtype=np.int64), mostly_links, most, every, every])
+        sizes = [2 + np.digitize(length, LENGTHS), 3 + len(LENGTHS) + np.digitize(running, LENGTHS)]
+        self.feature = np.concatenate([np.array(feature, dtype=np.int64), np.zeros(len(mostly_links), dtype=np.int64), np.ones(len(most), dtype=np.int64), *sizes])
 
 
 class TextModel:
@@ -171,11 +201,13 @@ class TextModel:
         return [" ".join("".join([t for i, t in p.text if i == 0 or main[s + i]]).split()) for p, s in zip(pages, forest.starts.tolist())]
 
 
-def train(pages: list[str] | None = None, rounds: int = 200, rate: float = 0.15, penalty: float = 1e-4) -> TextModel:
+def train(pages: list[str] | None = None, rounds: int = 200, rate: float = 0.3, penalty: float = 1e-4) -> TextModel:
     """Learn from pages with ``data-main`` marks (default: the labelled pages of this package)."""
     parsed = [Page(p) for p in (pages if pages is not None else labelled_pages())]
     names = sorted({f for p in parsed for fs in p.features for f in fs})
-    model = TextModel({"mostly links": 0} | {name: i + 1 for i, name in enumerate(names)})
+    measured = ["mostly links", "most running text", *[f"{kind} {n}" for kind in ("length", "running") for n in [0, *LENGTHS]]]
+    names += ["plain " + name for name in names if name.startswith("tag ")]
+    model = TextModel({name: i for i, name in enumerate([*measured, *names, *["text in " + name for name in names]])})
     forest = Forest(parsed, model.index)
     truth = []
     for p in parsed:

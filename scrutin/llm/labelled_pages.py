@@ -24,14 +24,26 @@ MAIN = [
     '<div class="row"><div class="col"{m}>{t}</div></div>',
     '<div class="content"{m}>{t}</div>',
     '<div{m}>{t}</div>',
+    '<main{m}>{t}</main>',
+    '<main><div{m}>{t}</div></main>',
+    '<section{m}>{t}</section>',
+    '<div{c}{m}>{t}</div>',
+    '<div{c}{m}>{t}</div>{x}',
+    '<section{c}{m}>{t}</section>',
+    '<div{c}><div{c}{m}>{t}</div>{x}</div>',
 ]
 
+# Names that such elements go by.
+NAMES = ["article", "body", "content", "entry", "main", "page", "post", "story", "text"]
+
 # Parts around or inside an article that are not its text.
 OTHER = [
     '<nav><ul>{l}</ul></nav>',
     '<div class="menu nav"><ul>{l}</ul></div>',
     '<ul class="breadcrumb">{l}</ul>',
     '<header><h1>{s}</h1><p>{s}</p></header>',
+    '<header><h2>{s}</h2></header>',
+    '<header><a href="/">{s}</a><p>{s}</p></header>',
     '<div id="header" class="masthead"><a href="/">{s}</a><p>{s}</p></div>',
     '<footer><p>{s}</p>{s}</footer>',
     '<div id="footer"><p>{s}</p><p>{p}</p></div>',
@@ -68,7 +80,7 @@ TEXT = [
 ]
 
 
-def labelled_pages(count: int = 400, seed: int = 5) -> list[str]:
+def labelled_pages(count: int = 600, seed: int = 5) -> list[str]:
     """``count`` pages, the same for the same seed."""
     rng = random.Random(seed)
 
@@ -78,20 +90,27 @@ def labelled_pages(count: int = 400, seed: int = 5) -> list[str]:
     def fill(part: str) -> str:
         while "{" in part:
             part = part.replace("{l}", "".join(f'<li><a href="/{i}">{words(1, 3)}</a></li>' for i in range(rng.randint(2, 8))), 1)
-            part = part.replace("{s}", words(1, 8), 1).replace("{p}", words(3, 80), 1)
+            part = part.replace("{s}", words(1, 8), 1).replace("{p}", words(3, rng.choice([10, 20, 40, 80])), 1)
         return part
 
-    def others(most: int) -> str:
-        return "".join(fill(p) for p in rng.sample(OTHER, rng.randint(0, most)))
+    def others(most: int, mark: str = "") -> str:
+        return "".join(fill(p).replace(">", mark + ">", 1) for p in rng.sample(OTHER, rng.randint(0, most)))
 
     pages = []
     for _ in range(count):
-        inner = [fill(p) for p in rng.choices(TEXT, k=rng.choice([1, 2, 3, 5, 8, 14]))]
-        if rng.random() < 0.7:
+        inner = [fill(p) for p in rng.choices(TEXT, k=rng.choice([1, 1, 1, 2, 2, 3, 5, 8, 14]))]
+        if rng.random() < 0.5:
             inner.insert(0, f"<h1>{words(1, 10)}</h1>")
         for part in rng.sample(INSIDE, rng.choice([0, 0, 0, 1, 2])):
             inner.insert(rng.randint(1, len(inner)), fill(part).replace(">", ' data-main="no">', 1))
-        main = rng.choice(MAIN).replace("{m}", ' data-main="yes"').replace("{t}", "".join(inner)).replace("{x}", others(2))
+        if rng.random() < 0.15:  # the article stands in the body itself
+            before, after = [others(4, ' data-main="no"') for _ in range(2)]
+            pages.append(f'<html><head><title>{words(2, 6)}</title></head><body data-main="yes">{before}{"".join(inner)}{after}</body></html>')
+            continue
+        main = rng.choice(MAIN)
+        while "{c}" in main:
+            main = main.replace("{c}", f' {rng.choice(["class", "id"])}="{rng.choice(NAMES)}"', 1)
+        main = main.replace("{m}", ' data-main="yes"').replace("{t}", "".join(inner)).replace("{x}", others(2))
         body = others(4) + fill(main) + others(4)
         pages.append(f"<html><head><title>{words(2, 6)}</title></head><body>{body}</body></html>")
     return pages

@@ -32,6 +32,8 @@ LONGEST_PIECE = 8
 # Longer runs of letters are scored in blocks of this many, so sums stay in range.
 LONGEST_WORD = 40
 UNKNOWN = "und"
+# Hash values that texts are chosen by.
+HASHES = 1 << 62
 
 
 def public_pieces(spec: str) -> list[str]:
@@ -160,6 +162,11 @@ def _identifier(key: str, holder) -> Identifier:
     return _latest[key]
 
 
+def hash_limit(texts: int, wanted: int) -> int:
+    """The hash value below which about ``wanted`` of ``texts`` evenly spread ones lie."""
+    return HASHES if texts <= wanted else HASHES * wanted // texts
+
+
 def train(labelled: DataFrame, text: str = "text", language: str = "lang", id: str = "doc_id", tokenizer: str = "byte_bpe_50k.json", folder: str | None = None, texts_per_language: int = 1000, words_per_language: int = 20_000) -> PieceModel:
     """Learn a model from labelled texts; rows without a language are ignored.
 
@@ -171,9 +178,8 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", id: s
     sizes = {r["language"]: r["count"] for r in known.groupBy("language").count().collect()}
     if not sizes:
         return PieceModel([], [])
-    scale = 1_000_000
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, scale * texts_per_language // n)])
-    chosen = known.where(F.pmod(F.xxhash64(F.lit("language"), "id"), F.lit(scale)) < F.element_at(share, F.col("language")))
+    share = F.create_map(*[x for k, n in sizes.items() for x in (F.lit(k), F.lit(hash_limit(n, texts_per_language)).cast("bigint"))])
+    chosen = known.where(F.pmod(F.xxhash64(F.lit("language"), "id"), F.lit(HASHES)) < F.element_at(share, F.col("language")))
     words = chosen.select("language", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
     counts = words.groupBy("language", "word").agg(F.count(F.lit(1)).alias("n"))
     frequent = Window.partitionBy("language").orderBy(F.desc("n"), "word")

@@ -26,6 +26,12 @@ def test_languages_of_held_out_documents(spark, mid_dir):
     assert language_id.identify(odd, nothing).first().language.language == "und"
 
 
+def test_texts_to_learn_from_are_chosen_at_any_size():
+    for texts in (10, 1000, 5000, 2_000_000_000, 10**13):
+        expected = texts * language_id.hash_limit(texts, 1000) / language_id.HASHES
+        assert abs(expected - min(texts, 1000)) < 1
+
+
 def _copies(rng: random.Random) -> list[str | None]:
     """Made-up texts with exact copies, near copies and texts without words."""
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(500)]
