@@ -2,9 +2,9 @@
 
 A small recurrent network reads a text word by word. Its output is factored:
 it predicts the class of the next word, then the word within the class. The
-most frequent words have classes of equal size, and their number grows with the
-square root of the vocabulary, so that the weights fit one task; all rarer words
-share one class, in which a word's probability follows from its count in the
+most frequent words have classes of their own, small ones for the commonest, and
+their number grows with the square root of the vocabulary, so that the weights
+fit one task; all rarer words share one class, in which a word's probability follows from its count in the
 training texts, and one more share is left for words never seen. So every word
 of every text has a probability, and these add up to one.
 
@@ -38,18 +38,16 @@ HIDDEN = 24
 # Words told apart: so many at least, and so many times the square root of the vocabulary.
 KNOWN, GROWTH = 2048, 64
 # Training: parallel lanes at most, updates of each lane in one go through a piece, steps between updates.
-LANES, UPDATES, WINDOW = 256, 256, 24
+LANES, UPDATES, WINDOW = 1024, 64, 24
 PIECE = LANES * UPDATES * WINDOW
 # Words that each task reads before the first averaging; every round is twice as long as the one before.
 FIRST_ROUND = 300_000
-# Inputs of fewer words than this are read twice.
-READ_TWICE = 1_000_000
 # Rows of weights averaged together.
 BLOCK = 512
 # Words whose counts every task holds; the counts of all others are joined.
 FREQUENT = 200_000
-# Texts scored side by side.
-TOGETHER = 4000
+# Texts scored side by side, and the bytes after which no more are added.
+TOGETHER, TOGETHER_BYTES = 4000, 32 << 20
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -60,15 +58,21 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities in place of the scores ``x``, and the log probability of entry ``at`` of each row."""
+def _log_prob(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The log probability of entry ``at`` of each row of scores; ``x`` is used up."""
     x -= x.max(axis=1, keepdims=True)
-    rows = np.arange(len(x))
-    chosen = x[rows, at]
+    chosen = x[np.arange(len(x)), at]
     np.exp(x, out=x)
-    total = x.sum(axis=1, keepdims=True)
-    x /= total
-    return x, chosen - np.log(total[:, 0])
+    return chosen - np.log(x.sum(axis=1))
+
+
+def _slope(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Probabilities in place of the scores ``x``, less one at entry ``at`` of each row."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    x[np.arange(len(x)), at] -= 1
+    return x
 
 
 def _with_one(h: np.ndarray) -> np.ndarray:
@@ -78,25 +82,28 @@ def _with_one(h: np.ndarray) -> np.ndarray:
 class Gru:
     """The network: gated state, class output, and word output within each class.
 
-    It tells ``known`` words apart, in about as many classes as each class has
-    words. Two more tokens follow them: any rarer word, and the end of a text.
+    It tells ``known`` words apart, most frequent first. The size of their classes
+    grows with the square root of a word's rank, which for words of natural
+    frequency needs the fewest scores a token. Two more tokens follow the words:
+    any rarer word, and the end of a text.
     """
 
     def __init__(self, known: int = KNOWN, seed: int = 1):
         rng = np.random.default_rng(seed)
         draw = lambda *shape: (rng.standard_normal(shape, dtype=np.float32) * np.float32(0.1))
         self.known, self.rare, self.end = known, known, known + 1
-        self.classes = math.ceil(math.sqrt(known))
-        self.size = -(-known // max(1, self.classes))
-        self.classes = -(-known // max(1, self.size))
+        self.classes = min(known, math.ceil(2 * math.sqrt(known / math.log(known + 2))))
+        shares = np.linspace(0, 1, self.classes + 1) ** 2
+        self.starts = np.maximum(np.arange(self.classes + 1), np.ceil(known * shares)).astype(np.int64) if known else np.zeros(1, dtype=np.int64)
+        self.class_of = np.append(np.repeat(np.arange(self.classes), np.diff(self.starts)), [self.classes, self.classes + 1])
+        self.room = np.empty(0, dtype=np.float32)
         self.weights = {
             "read": draw(known + 2, 3 * HIDDEN),
             "state": draw(HIDDEN, 2 * HIDDEN),
             "new": draw(HIDDEN, HIDDEN),
             "class": draw(self.classes + 2, HIDDEN + 1),  # the last column is the bias
-            "word": draw(self.classes * self.size, HIDDEN + 1),
+            "word": draw(known, HIDDEN + 1),
         }
-        self.weights["word"][known:, -1] = -1e9  # places without a word
         self.squares = {k: np.zeros(len(w), dtype=np.float32) for k, w in self.weights.items()}
         self.updates = {k: np.zeros(len(w), dtype=np.float32) for k, w in self.weights.items()}
 
@@ -109,27 +116,35 @@ class Gru:
         new = np.tanh(read[:, 2 * HIDDEN :] + (use * h) @ w["new"])
         return new + keep * (h - new), keep, use, new
 
-    def _groups(self, target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
-        """The class of each target, and the places of the targets in each class of words."""
-        group = np.where(target < self.known, target // max(1, self.size), target - self.known + self.classes)
+    def _groups(self, target: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, np.ndarray, np.ndarray]]]:
+        """The class of each target; for each class of words its rows, and which targets are which of its words."""
+        group = self.class_of[target]
         order = np.argsort(group, kind="stable")
         ends = np.searchsorted(group[order], np.arange(self.classes + 1)).tolist()
-        return group, [(c, order[a:b]) for c, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+        starts = self.starts.tolist()
+        members = [(slice(starts[c], starts[c + 1]), order[a:b]) for c, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+        return group, [(rows, at, target[at] - rows.start) for rows, at in members]
+
+    def _scores(self, h: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Scores of all outputs in each state. They share one piece of memory, so only the latest are valid."""
+        size = len(h) * len(weights)
+        if len(self.room) < size:
+            self.room = np.empty(size, dtype=np.float32)
+        return np.matmul(h, weights.T, out=self.room[:size].reshape(len(h), len(weights)))
 
     def log_prob(self, h: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log probability of each target (a known word, a rare one or the end) given the state before it."""
         h, (group, members) = _with_one(h), self._groups(target)
-        out = _softmax(h @ self.weights["class"].T, group)[1]
-        for c, at in members:
-            words = self.weights["word"][c * self.size : (c + 1) * self.size]
-            out[at] += _softmax(h[at] @ words.T, target[at] % self.size)[1]
+        out = _log_prob(self._scores(h, self.weights["class"]), group)
+        for rows, at, word in members:
+            out[at] += _log_prob(self._scores(h[at], self.weights["word"][rows]), word)
         return out
 
     def _update(self, name: str, rows: np.ndarray | slice, slope: np.ndarray, rate: float) -> None:
         """One step down the slope, shorter for rows that have moved much already."""
-        self.squares[name][rows] += (slope * slope).mean(axis=1)
+        self.squares[name][rows] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
         self.updates[name][rows] += 1
-        self.weights[name][rows] -= rate * slope / (np.sqrt(self.squares[name][rows]) + 1e-10)[:, None]
+        self.weights[name][rows] -= slope * (rate / (np.sqrt(self.squares[name][rows]) + 1e-10))[:, None]
 
     def learn(self, tokens: np.ndarray, target: np.ndarray, h: np.ndarray, rate: float) -> np.ndarray:
         """Learn from one window (steps x lanes) that begins in state ``h``; returns the state after it."""
@@ -142,15 +157,14 @@ class Gru:
             states.append(h)
         flat, goal = _with_one(np.concatenate(states)), target.ravel()
         group, members = self._groups(goal)
-        d_class = _softmax(flat @ w["class"].T, group)[0]
-        d_class[np.arange(len(flat)), group] -= 1
-        d_flat = d_class @ w["class"]
-        for c, at in members:
-            rows = slice(c * self.size, (c + 1) * self.size)
-            d_word = _softmax(flat[at] @ w["word"][rows].T, goal[at] % self.size)[0]
-            d_word[np.arange(len(at)), goal[at] % self.size] -= 1
-            d_flat[at] += d_word @ w["word"][rows]
-            self._update("word", rows, d_word.T @ flat[at] / len(flat), rate)
+        slope = _slope(self._scores(flat, w["class"]), group)
+        d_flat = slope @ w["class"]
+        self._update("class", slice(None), slope.T @ flat / len(flat), rate)
+        for rows, at, word in members:
+            given = flat[at]
+            slope = _slope(self._scores(given, w["word"][rows]), word)
+            d_flat[at] += slope @ w["word"][rows]
+            self._update("word", rows, slope.T @ given / len(flat), rate)
         d_out, d_next = d_flat[:, :HIDDEN].reshape(len(tokens), -1, HIDDEN), np.zeros_like(h)
         d_read = np.empty((*tokens.shape, 3 * HIDDEN), dtype=np.float32)
         for t in range(len(tokens) - 1, -1, -1):
@@ -166,7 +180,6 @@ class Gru:
         d_read = d_read.reshape(-1, 3 * HIDDEN) / len(flat)
         given, used = np.concatenate(before), np.concatenate([use for _, use, _ in kept])
         every = slice(None)
-        self._update("class", every, d_class.T @ flat / len(flat), rate)
         self._update("state", every, given.T @ d_read[:, : 2 * HIDDEN], rate)
         self._update("new", every, (used * given).T @ d_read[:, 2 * HIDDEN :], rate)
         order = np.argsort(tokens, axis=None, kind="stable")
@@ -174,7 +187,7 @@ class Gru:
         self._update("read", words, np.add.reduceat(d_read[order], starts), rate)
         return h
 
-    def fit(self, texts: list[np.ndarray], passes: int = 2, rate: float = 0.1) -> Gru:
+    def fit(self, texts: list[np.ndarray], passes: int = 2, rate: float = 0.2) -> Gru:
         """Learn from token arrays, laid end to end in parallel lanes."""
         stream = np.concatenate([np.append(t, self.end) for t in texts]) if texts else np.zeros(0, dtype=np.int64)
         lanes = min(LANES, max(1, len(stream) // (WINDOW * UPDATES)))
@@ -193,38 +206,42 @@ class Gru:
 
         Texts run side by side, longest first, and leave when they end.
         """
-        lengths = np.array([len(t) + 1 for t in texts])
+        lengths = np.array([len(t) + 1 for t in texts], dtype=np.int64)
+        stream = np.concatenate([part for t in texts for part in (t, [self.end])]).astype(np.int64)
         order = np.argsort(-lengths, kind="stable")
+        ends = np.cumsum(lengths)[order]
+        begins = ends - lengths[order]
         total, h = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN), dtype=np.float32)
         last = np.full(len(texts), self.end)
         going, at, window = len(texts), 0, 0
         while going := int((lengths[order[:going]] > (at := at + window)).sum()):
             window = min(1024, max(4, together // going))  # the fewer texts are left, the longer
-            rows = order[:going]
-            goal = np.full((window, going), -1)
-            for i, r in enumerate(rows):
-                part = texts[r][at : at + window]
-                goal[: len(part), i] = part
-                if len(part) < window:
-                    goal[len(part), i] = self.end
+            places = begins[:going] + at + np.arange(window)[:, None]
+            real = np.flatnonzero(places < ends[:going])
+            goal = stream[np.minimum(places, len(stream) - 1)]
             h, states = h[:going], []
             for t in range(window):
                 h = self.step(last[:going], h)[0]
                 states.append(h)
-                last = np.maximum(goal[t], 0)
-            goal = goal.ravel()
-            real = np.flatnonzero(goal >= 0)
-            found = self.log_prob(np.concatenate(states)[real], goal[real])
-            total[rows] += np.bincount(real % going, found, minlength=going)
+                last = goal[t]
+            found = self.log_prob(np.concatenate(states)[real], goal.ravel()[real])
+            total[order[:going]] += np.bincount(real % going, found, minlength=going)
         return total
 
 
+def _pack(weights: np.ndarray, squares: np.ndarray, updates: np.ndarray) -> bytes:
+    """What a task sends of some rows; half precision is enough for weights that are averaged."""
+    return np.concatenate([squares, updates]).astype(np.float32).tobytes() + weights.astype(np.float16).tobytes()
+
+
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
-    """The sum of the tasks' arrays for one block of weights."""
-    total = np.frombuffer(rows["total"].iloc[0], dtype=np.float32).copy()
-    for more in rows["total"].iloc[1:]:
-        total += np.frombuffer(more, dtype=np.float32)
-    return pd.DataFrame({"name": rows["name"].iloc[:1], "block": rows["block"].iloc[:1], "total": [total.tobytes()]})
+    """The sum over tasks of weights and squares, times the number of updates, and of that number."""
+    total = 0
+    for data, count in zip(rows["total"], rows["count"]):
+        squares, n = np.frombuffer(data, dtype=np.float32, count=2 * count).reshape(2, count, 1)
+        weights = np.frombuffer(data, dtype=np.float16, offset=8 * count).reshape(count, -1)
+        total = total + np.concatenate([weights * n, squares * n, n], axis=1)
+    return rows.iloc[:1].assign(total=[total.tobytes()])
 
 
 def _round(network: Gru, tokens: DataFrame) -> None:
@@ -245,12 +262,12 @@ def _round(network: Gru, tokens: DataFrame) -> None:
             own.fit(texts, passes=1)
         for name, weights in own.weights.items() if own else ():
             for at in range(0, len(weights), BLOCK):
-                n = own.updates[name][at : at + BLOCK, None]
-                if n.any():
-                    total = np.concatenate([weights[at : at + BLOCK] * n, own.squares[name][at : at + BLOCK, None] * n, n], axis=1)
-                    yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([at], pa.int32()), pa.array([total.astype(np.float32).tobytes()])], ["name", "block", "total"])
+                rows = slice(at, at + BLOCK)
+                if own.updates[name][rows].any():
+                    data = _pack(weights[rows], own.squares[name][rows], own.updates[name][rows])
+                    yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([at], pa.int32()), pa.array([len(weights[rows])], pa.int32()), pa.array([data])], ["name", "block", "count", "total"])
 
-    kinds = "name string, block int, total binary"
+    kinds = "name string, block int, count int, total binary"
     found = tokens.select("tokens").mapInArrow(learn, kinds).groupBy("name", "block").applyInPandas(_add_up, kinds).toArrow()
     for name, at, total in zip(*[found[c].to_pylist() for c in ("name", "block", "total")]):
         weights = network.weights[name]
@@ -282,9 +299,8 @@ def train(training: DataFrame, words: list[bytes], size: int) -> Gru:
     path = scratch_path(spark, "training-tokens")
     texts.mapInArrow(encode, "round int, tokens binary").write.partitionBy("round").parquet(path)
     tokens = spark.read.schema("tokens binary, round int").parquet(path)
-    for _ in range(2 if size < READ_TWICE else 1):
-        for r in range(rounds):
-            _round(network, tokens.where(F.col("round") == r))
+    for r in range(rounds):
+        _round(network, tokens.where(F.col("round") == r))
     # Only the weights are needed from here on.
     network.squares, network.updates = {}, {}
     return network
@@ -369,7 +385,7 @@ def score_texts(df: DataFrame, training: DataFrame, id: str = "doc_id", text: st
         kinds = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "score": pa.float64(), "rare": pa.list_(pa.binary())}
         for batch in batches:
             waiting.append(batch)
-            if sum(map(len, waiting)) >= TOGETHER:
+            if sum(map(len, waiting)) >= TOGETHER or sum(b.nbytes for b in waiting) >= TOGETHER_BYTES:
                 yield scored()
                 waiting.clear()
         if waiting:

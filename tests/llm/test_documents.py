@@ -120,7 +120,7 @@ def test_language_model_learns_from_every_text(spark, monkeypatch):
     docs = spark.range(3000).selectExpr("id", "concat('a', id, ' b', id) AS text")
     network = gru.train(docs, [f"{c}{i}".encode() for i in range(3000) for c in "ab"], 3 * 3000)
     fresh = gru.Gru(6000).weights["read"]
-    assert network.classes > 64 and (network.weights["read"][:6000] != fresh[:6000]).any(axis=1).all()
+    assert network.classes > gru.Gru().classes and (network.weights["read"][:6000] != fresh[:6000]).any(axis=1).all()
 
 
 def test_main_text_of_pages(spark):
