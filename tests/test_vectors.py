@@ -104,6 +104,18 @@ def test_searches_are_independent_of_block_size(spark, small_dir, monkeypatch):
     assert (found(), kept(), recalled()) == whole
 
 
+def test_evenly_spread_vectors_are_sent_to_few_blocks(spark):
+    # Made-up directions that no cell can be ruled out for: a query goes to every block, not to every cell.
+    draw = np.random.default_rng(5)
+    vecs = draw.normal(size=(4_000, 16))
+    vecs /= np.linalg.norm(vecs, axis=1)[:, None]
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id bigint, vec array<float>")
+    placed, cells = MI.place_items(items, MI.choose_centres(items))
+    asking = MI.ordered(items.where("id < 100")).withColumn("visits", MI.visits("vec", cells, k=4))
+    met = MI.search_blocks(asking, MI.ordered(placed), lambda q, x: q.select(["id"]), "id bigint")
+    assert len(cells.centres) > 10 and met.count() == 100
+
+
 def _clustered(n, seed, width=8):
     """Made-up vectors in tight groups of about forty; more vectors mean more groups."""
     draw = np.random.default_rng(seed)
