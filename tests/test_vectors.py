@@ -116,6 +116,21 @@ def test_evenly_spread_vectors_are_sent_to_few_blocks(spark):
     assert len(cells.centres) > 10 and met.count() == 100
 
 
+def test_search_is_dealt_to_tasks_by_pairs_of_blocks(spark, monkeypatch):
+    # Made-up directions: few rows and much work, which must not end up in few tasks.
+    for name, size in {"ITEM_BLOCK": 100, "QUERY_BLOCK": 50, "IN_TURN": 2}.items():
+        monkeypatch.setattr(MI, name, size)
+    vecs = np.random.default_rng(6).normal(size=(1_000, 16))
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id bigint, vec array<float>")
+    placed, cells = MI.place_items(items, MI.choose_centres(items))
+    asking = MI.ordered(items.where("id < 400")).withColumn("visits", MI.visits("vec", cells, k=4))
+    ids = lambda q, blocks: q.select(["id"]).slice(0, len(q) * bool(sum(len(x) for x in blocks)))
+    met = MI.search_blocks(asking, MI.ordered(placed), ids, "id bigint")
+    tasks = met.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    assert len(tasks) >= 30 and max(r["count"] for r in tasks) <= 100
+    assert {r["count"] for r in met.groupBy("id").count().collect()} == {5}  # ten blocks of items, two in turn
+
+
 def _clustered(n, seed, width=8):
     """Made-up vectors in tight groups of about forty; more vectors mean more groups."""
     draw = np.random.default_rng(seed)
