@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from scrutin.operators import quality as Q
 from scrutin.operators import report_cells as R
 from scrutin.operators.model import build_constituencies
 from scrutin.sources import results_io as IO
+from scrutin.sources.tables import read_table
 
 CELLS_SCHEMA = "doc_id string, page int, row_idx int, cells array<string>"
 
@@ -215,3 +218,10 @@ def test_sentences_of_a_shared_place_name(spark, monkeypatch):
     (place,) = [r.sentence for r in rows if r.kind == "place"]
     assert place == "À ZORBO, 3 circonscriptions portent ce nom ; élus : BLE (P, NORD, 30 voix), CHO (P, NORD, 20 voix) et 1 autre(s)."
     assert "AKA (P) a obtenu 10 voix (12,50 %) dans la circonscription ZORBO (région NORD) et est élu(e) ; participation : 50,00 %." in {r.sentence for r in rows}
+
+
+def test_report_rows_move_once_to_be_filled_down(spark, small_dir):
+    cells = read_table(spark, small_dir, "report_cells")
+    plan = R.assemble_records(cells, [])._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
+    assert not re.search(r"Exchange hashpartitioning\(doc_id#\d+, page#\d+, row_idx#\d+", plan)
