@@ -60,3 +60,9 @@ def test_history_has_both_speakers(spark):
     asked = spark.createDataFrame([(10, 1, 2), (11, 1, 6), (12, None, None)], "question_id bigint, conv_id bigint, turn bigint")
     rows = {r.question_id: r.h for r in AN._conversation_history(asked, turns, 2).collect()}
     assert rows == {10: "Utilisateur: a\nAssistant: b", 11: "Assistant: b\nUtilisateur: c"}
+
+
+def test_searches_are_done_before_texts_are_joined(spark, small_dir):
+    # What a search shuffles must not lie on disk beside the texts.
+    plan = questions.answer_context_batch(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "CartesianProduct" not in plan
