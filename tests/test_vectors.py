@@ -131,6 +131,19 @@ def test_search_is_dealt_to_tasks_by_pairs_of_blocks(spark, monkeypatch):
     assert {r["count"] for r in met.groupBy("id").count().collect()} == {5}  # ten blocks of items, two in turn
 
 
+def test_blocks_of_items_are_put_in_order_once(spark, small_dir):
+    # The plan packs queries and compares; items are packed and stored by then.
+    found = V.exact_knn(P._queries(spark, small_dir), P._items(spark, small_dir), 4)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2
+
+
+def test_only_the_first_copies_of_an_item_are_compared():
+    vecs = np.array([[1.0, 0.0], [0.0, 1.0], [1.0, 0.0], [1.0, 0.0]], dtype=np.float32)
+    x = {"id": np.array([9, 4, 3, 5]), "vec": vecs}
+    assert MI.without_copies(x, 2).tolist() == [1, 2, 3]
+    assert MI.without_copies(x, 3).tolist() == [0, 1, 2, 3]
+
+
 def _clustered(n, seed, width=8):
     """Made-up vectors in tight groups of about forty; more vectors mean more groups."""
     draw = np.random.default_rng(seed)
