@@ -167,6 +167,16 @@ def test_share_of_compared_pairs_falls_as_data_grows():
     assert shares[0] > 1.5 * shares[1] > 2 * shares[2]
 
 
+def test_cells_are_chosen_from_distances_known_already(monkeypatch):
+    items, queries = _clustered(2_000, 2), _clustered(2_000, 3)[:50]
+    cells = MI.Cells(items[:20], np.append(np.full(19, 0.1), -np.inf), np.ones(20))
+    flags, limit = MI.cells_in_reach(queries, cells, 0.05, 4)
+    far = MI.squares(queries, cells.centres)
+    monkeypatch.delattr(MI, "squares")  # measuring again would fail
+    again, same = MI.cells_in_reach(queries, cells, 0.05, 4, far)
+    assert (again == flags).all() and (same == limit).all() and not flags[:, -1].any()
+
+
 def test_copies_by_the_thousand(spark, monkeypatch):
     # Made-up exchanges: 3,000 times the same question, near copies of it and one other question.
     answer = "Une réponse assez longue pour être retenue en mémoire."
